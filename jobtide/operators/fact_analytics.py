@@ -14,15 +14,22 @@ def weekly_category_trend(fact: DataFrame) -> DataFrame:
     weekly = fact.groupBy(week_start(F.col("posted_date")).alias("week_start"), "job_category").agg(
         F.count(F.lit(1)).alias("postings")
     )
+    cur = weekly.alias("cur")
     prev = weekly.select(
         F.date_add("week_start", 7).alias("week_start"), "job_category", F.col("postings").alias("prev_postings")
-    )
+    ).alias("prev")
     # eqNullSafe keeps a NULL category matched to itself.
-    joined = weekly.join(
+    joined = cur.join(
         prev,
-        (weekly.week_start == prev.week_start) & weekly.job_category.eqNullSafe(prev.job_category),
+        (F.col("cur.week_start") == F.col("prev.week_start"))
+        & F.col("cur.job_category").eqNullSafe(F.col("prev.job_category")),
         "left",
-    ).select(weekly.week_start, weekly.job_category, weekly.postings, F.coalesce(prev.prev_postings, F.lit(0)).alias("prev_postings"))
+    ).select(
+        F.col("cur.week_start").alias("week_start"),
+        F.col("cur.job_category").alias("job_category"),
+        F.col("cur.postings").alias("postings"),
+        F.coalesce(F.col("prev.prev_postings"), F.lit(0)).alias("prev_postings"),
+    )
     change = F.col("postings") - F.col("prev_postings")
     return joined.select(
         "week_start",

@@ -8,7 +8,7 @@ only from the last cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 4
@@ -41,7 +41,8 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
             "node", F.least(F.col("component"), F.coalesce("proposed", F.col("component"))).alias("component")
         )
         updated = _cut(updated, i)
-        changed = updated.join(labels, "node").where(updated.component != labels.component).limit(1).count()
+        old = labels.select("node", F.col("component").alias("__old"))
+        changed = updated.join(old, "node").where(F.col("component") != F.col("__old")).limit(1).count()
         labels.unpersist()
         labels = updated
         i += 1
@@ -51,7 +52,8 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
     return labels
 
 
-STEPS_PER_JOB = 8
+STEPS_PER_JOB = 16
+BROADCAST_ROWS = 100_000
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 2000):
@@ -59,46 +61,58 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
 
     ``edges``: (src, dst, weight) with both directions present; ``nodes``:
     (node). A node without edges spreads its score evenly over all nodes.
-    Power iteration: each step is a join of the scores with the transition
-    table and a grouped sum; the dangling mass is a scalar subquery. Steps
-    are chained a few at a time into one job, then checkpointed, and the run
-    stops once one step changes the scores by less than ``tol`` in total.
-    Output: (node, score).
+
+    Power iteration where one step reads the previous scores exactly once:
+    the transition table gets a zero-weight self row per node, so the grouped
+    sum over destinations yields every node together with its inflow, its
+    previous score and (for a node without edges) the mass it spreads. The
+    spread mass is summed over the node list with a global window, whose size
+    is the number of nodes. Steps are chained a few at a time into one job and
+    checkpointed; iteration stops when one step changes the scores by less
+    than ``tol`` in total. Output: (node, score).
     """
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    transitions = (
-        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")).persist()
+    moves = edges.join(out_w, "src").select(
+        "src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"), F.lit(False).alias("self")
+    )
+    flagged = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("__d")), "node", "left")
+    selves = flagged.select(
+        F.col("node").alias("src"),
+        F.col("node").alias("dst"),
+        F.lit(0.0).alias("p"),
+        F.lit(True).alias("self"),
+        F.coalesce("__d", F.lit(True)).alias("dangling"),
     )
-    flagged = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("__dangling")), "node", "left")
-    flagged = flagged.select("node", F.coalesce("__dangling", F.lit(True)).alias("dangling")).persist()
+    table = moves.withColumn("dangling", F.lit(False)).unionByName(selves).persist()
+    # The table has one row per edge plus one per node; broadcast it only
+    # when it is proven small, otherwise let the planner shuffle both sides.
+    if table.count() <= BROADCAST_ROWS:
+        table = F.broadcast(table)
 
     def step(scores: DataFrame) -> DataFrame:
-        dangling = scores.where(F.col("dangling")).agg(F.sum("score")).scalar()
-        flow = (
-            scores.join(transitions, scores.node == transitions.src)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
+        contrib = scores.join(table, scores.node == table.src)
+        grouped = contrib.groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("score") * F.col("p")).alias("inflow"),
+            F.sum(F.when(F.col("self"), F.col("score"))).alias("prev"),
+            F.sum(F.when(F.col("self") & F.col("dangling"), F.col("score")).otherwise(0.0)).alias("spread"),
         )
-        teleport = F.lit((1.0 - damping) / n)
-        spread = F.coalesce(dangling, F.lit(0.0)) / F.lit(n)
-        return scores.join(flow, "node", "left").select(
+        spread = F.sum("spread").over(Window.partitionBy()) / F.lit(n)
+        return grouped.select(
             "node",
-            "dangling",
-            (teleport + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + spread)).alias("score"),
-            F.col("score").alias("prev"),
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("inflow") + spread)).alias("score"),
+            "prev",
         )
 
-    scores = flagged.withColumn("score", F.lit(1.0 / n)).withColumn("prev", F.lit(None).cast("double"))
+    scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
     done = 0
     while done < max_iter:
         for _ in range(STEPS_PER_JOB):
-            scores = step(scores.select("node", "dangling", "score"))
+            scores = step(scores.select("node", "score"))
             done += 1
         scores = scores.checkpoint(eager=True)
         delta = scores.agg(F.sum(F.abs(F.col("score") - F.col("prev")))).first()[0]
         if delta is not None and delta < tol:
             break
-    transitions.unpersist()
-    flagged.unpersist()
+    table.unpersist()
     return scores.select("node", "score")

@@ -28,9 +28,18 @@ SEED = 42
 MAX_DEPTH = 12
 
 
+def feature_values(df: DataFrame) -> list:
+    """Feature columns as category labels.
+
+    Each value gets a fixed prefix so an empty text is a usable label (ML
+    attributes cannot be named ''); NULL stays NULL and encodes as unseen.
+    """
+    return [F.concat(F.lit("v:"), F.col(c)).alias(c) for c in FEATURES]
+
+
 def training_set(fact: DataFrame) -> DataFrame:
     """Salaried rows with the three features and the label."""
-    return fact.where(F.col(LABEL).isNotNull()).select(*FEATURES, F.col(LABEL).alias("label"))
+    return fact.where(F.col(LABEL).isNotNull()).select(*feature_values(fact), F.col(LABEL).alias("label"))
 
 
 def has_enough_rows(df: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> bool:
@@ -73,7 +82,7 @@ def fit_salary_model(train: DataFrame, **kwargs) -> PipelineModel:
 
 def predict_missing(fact: DataFrame, model: PipelineModel, prediction_date: dt.datetime) -> DataFrame:
     """One estimate per fact row without a salary (repeated keys stay repeated)."""
-    missing = fact.where(F.col(LABEL).isNull()).select("job_key", *FEATURES)
+    missing = fact.where(F.col(LABEL).isNull()).select("job_key", *feature_values(fact))
     scored = model.transform(missing)
     return scored.select(
         "job_key", F.col("prediction").alias("predicted_salary"), ntz(prediction_date).alias("prediction_date")
@@ -103,7 +112,7 @@ def holdout_error(fact: DataFrame, **kwargs) -> DataFrame | None:
     """Forest RMSE and MAE on held-out rows against always predicting the train mean."""
     train, test = holdout_split(fact)
     train = training_set(train)
-    test = test.select("job_key", *FEATURES, F.col(LABEL).alias("label"))
+    test = test.select("job_key", *feature_values(test), F.col(LABEL).alias("label"))
     n_train = train.count()
     n_test = test.count()
     if n_train < MIN_TRAINING_ROWS or n_test == 0:

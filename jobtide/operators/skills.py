@@ -102,8 +102,8 @@ def skill_salary_premium(fact: DataFrame) -> DataFrame:
     vocab = label_vocabulary(fact)
     paid = fact.where(F.col("salary_midpoint").isNotNull())
     own = F.array_distinct(F.coalesce(F.col("skills_array"), F.array().cast("array<string>")))
-    tags = F.transform(vocab, lambda lab: F.struct(lab.alias("skill"), F.array_contains(own, lab).alias("holds")))
-    tagged = paid.select("salary_midpoint", F.inline(tags))
+    tags = F.transform("__vocab", lambda lab: F.struct(lab.alias("skill"), F.array_contains(own, lab).alias("holds")))
+    tagged = paid.withColumn("__vocab", vocab).select("salary_midpoint", F.inline(tags))
     hist = tagged.groupBy("skill", "holds", "salary_midpoint").agg(F.count(F.lit(1)).alias("cnt"))
     med = percentiles_from_histogram(hist, ["skill", "holds"], "salary_midpoint", "cnt", {"median": 0.5})
     labels = skill_rows(fact).select("skill").distinct()
