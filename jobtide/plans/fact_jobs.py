@@ -17,6 +17,7 @@ from jobtide.operators import incremental as inc
 from jobtide.operators.dedup import dedup_latest_sightings
 from jobtide.operators.fact import build_fact, classify_titles, extract_posting_skills, sync_columns
 from jobtide.operators.staging import stage_raw_postings
+from jobtide.plans import reference_sql as rsql
 from jobtide.plans.settings import HISTORY_START, REPORT_DAY, REPORT_NOW, use_utc
 from jobtide.schemas import FACT_COLUMNS, FACT_SCHEMA
 from jobtide.sources.store import ChangeLog, VersionedTable, read_text, write_text
@@ -172,3 +173,57 @@ __all__ = [
     "backfill_fact_history_job",
     "FactHistory",
 ]
+
+
+# Reference SQL (DuckDB) for the jobs above, at their default dates.
+_FACT_SELECT_COLS = (
+    "job_key, source, source_id, company_key, {location_key} AS location_key, job_title, company_name, "
+    "location_raw, seniority_level, job_category, skills_array, salary_min_annual, salary_max_annual, "
+    "salary_midpoint, salary_currency, description_clean, job_url, posted_date, extracted_at, _loaded_at, "
+    "days_since_posted, has_salary_info"
+)
+
+STAGE_RAW_POSTINGS_SQL = rsql.STAGED_REPORT_DAY
+
+DEDUP_LATEST_SIGHTINGS_SQL = rsql.dedup_sql(rsql.STAGED_REPORT_DAY)
+
+BUILD_POSTING_FACT_SQL = rsql.FACT_REPORT_DAY
+
+CLASSIFY_TITLES_SQL = f"""
+SELECT title, trim(lower(title), ' ') AS job_title,
+       {rsql.seniority_sql("trim(lower(title), ' ')")} AS seniority_level,
+       {rsql.category_sql("trim(lower(title), ' ')")} AS job_category
+FROM (SELECT DISTINCT title FROM raw_job_postings WHERE title IS NOT NULL) t
+"""
+
+EXTRACT_POSTING_SKILLS_SQL = f"""
+SELECT description_clean, {rsql.skills_sql('description_clean')} AS skills_array,
+       CAST(len({rsql.skills_sql('description_clean')}) AS INTEGER) AS n_skills
+FROM (SELECT DISTINCT description_clean FROM posting_facts) d
+"""
+
+NEWER_THAN_WATERMARK_SQL = f"""
+SELECT * FROM ({rsql.FACT_REPORT_DAY}) f
+WHERE (SELECT max(extracted_at) FROM posting_facts) IS NULL
+   OR extracted_at > (SELECT max(extracted_at) FROM posting_facts)
+"""
+
+SYNC_FACT_COLUMNS_SQL = f"""
+SELECT {_FACT_SELECT_COLS.format(location_key='CAST(NULL AS VARCHAR)')} FROM posting_facts
+"""
+
+REFRESH_POSTING_FACT_SQL = f"""
+WITH batch AS ({NEWER_THAN_WATERMARK_SQL})
+SELECT {_FACT_SELECT_COLS.format(location_key='CAST(NULL AS VARCHAR)')} FROM posting_facts
+WHERE job_key NOT IN (SELECT job_key FROM batch)
+UNION ALL
+SELECT * FROM batch
+"""
+
+LATE_SIGHTINGS_REPORT_SQL = f"""
+SELECT job_key, source, source_id, job_title, company_name, posted_date, extracted_at,
+       CAST(date_diff('second', extracted_at, (SELECT max(extracted_at) FROM posting_facts)) AS BIGINT) AS lag_seconds
+FROM ({rsql.FACT_REPORT_DAY}) f
+WHERE extracted_at <= (SELECT max(extracted_at) FROM posting_facts)
+  AND job_key NOT IN (SELECT job_key FROM posting_facts)
+"""
