@@ -222,7 +222,8 @@ SELECT * FROM batch
 
 LATE_SIGHTINGS_REPORT_SQL = f"""
 SELECT job_key, source, source_id, job_title, company_name, posted_date, extracted_at,
-       CAST(date_diff('second', extracted_at, (SELECT max(extracted_at) FROM posting_facts)) AS BIGINT) AS lag_seconds
+       CAST(trunc((epoch_us((SELECT max(extracted_at) FROM posting_facts)) - epoch_us(extracted_at)) / 1000000) AS BIGINT)
+         AS lag_seconds
 FROM ({rsql.FACT_REPORT_DAY}) f
 WHERE extracted_at <= (SELECT max(extracted_at) FROM posting_facts)
   AND job_key NOT IN (SELECT job_key FROM posting_facts)

@@ -44,3 +44,18 @@ def upsert_salary_predictions(spark: SparkSession, data_dir: str, prediction_dat
     store = VersionedTable(spark, fresh_dir(spark, "predictions"), base_path=table_path(data_dir, PREDICTIONS))
     batch = ml.group_mean_estimates(fact, prediction_date)
     return store.replace(ml.upsert_predictions(store.read(), batch))
+
+
+# Reference SQL (DuckDB) for the predictions merge with the group-mean batch.
+UPSERT_SALARY_PREDICTIONS_SQL = """
+WITH means AS (SELECT job_category, seniority_level, avg(salary_midpoint) AS m FROM posting_facts GROUP BY 1, 2),
+     missing AS (SELECT * FROM posting_facts WHERE salary_midpoint IS NULL),
+     pick AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY job_key ORDER BY extracted_at DESC, job_title) AS rn
+                             FROM missing) x WHERE rn = 1),
+     batch AS (SELECT p.job_key, coalesce(m.m, (SELECT avg(salary_midpoint) FROM posting_facts)) AS predicted_salary,
+                      TIMESTAMP '2024-03-31 07:00:00' AS prediction_date
+               FROM pick p LEFT JOIN means m ON m.job_category IS NOT DISTINCT FROM p.job_category
+                                            AND m.seniority_level IS NOT DISTINCT FROM p.seniority_level)
+SELECT job_key, predicted_salary, prediction_date FROM salary_predictions WHERE job_key NOT IN (SELECT job_key FROM batch)
+UNION ALL SELECT * FROM batch
+"""

@@ -13,6 +13,7 @@ from jobtide.operators import fact_analytics as fa
 from jobtide.operators import marts, raw_analytics as ra, serving, skills
 from jobtide.operators.graph import connected_components, pagerank
 from jobtide.operators.similarity import near_duplicate_pairs
+from jobtide.plans import reference_sql as rsql
 from jobtide.plans.settings import FACT_DAY, use_utc
 from jobtide.sources.store import VersionedTable
 from jobtide.sources.tables import FACT, PREDICTIONS, RAW_LOG, fresh_dir, read_table
@@ -274,3 +275,312 @@ def posting_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("component").alias("cluster_id"),
         "cluster_size",
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return --------------
+
+_R = rsql.round_sql
+
+DAILY_METRICS_MART_SQL = f"""
+WITH d AS (
+  SELECT posted_date, CAST(count(*) AS BIGINT) AS total_jobs_posted,
+         CAST(count(DISTINCT company_name) AS BIGINT) AS unique_companies,
+         {_R('avg(salary_midpoint)', 0)} AS avg_salary,
+         {_R('quantile_cont(salary_midpoint, 0.5)', 0)} AS median_salary,
+         {_R('quantile_cont(salary_midpoint, 0.25)', 0)} AS p25_salary,
+         {_R('quantile_cont(salary_midpoint, 0.75)', 0)} AS p75_salary,
+         CAST(count(*) FILTER (WHERE job_category = 'Data Analyst') AS BIGINT) AS data_analyst_count,
+         CAST(count(*) FILTER (WHERE job_category = 'Data Scientist') AS BIGINT) AS data_scientist_count,
+         CAST(count(*) FILTER (WHERE job_category = 'Business Analyst') AS BIGINT) AS business_analyst_count,
+         CAST(count(*) FILTER (WHERE seniority_level = 'Senior') AS BIGINT) AS senior_count,
+         CAST(count(*) FILTER (WHERE seniority_level = 'Mid-Level') AS BIGINT) AS mid_count,
+         CAST(count(*) FILTER (WHERE seniority_level = 'Junior') AS BIGINT) AS junior_count,
+         CAST(count(*) FILTER (WHERE has_salary_info) AS BIGINT) AS jobs_with_salary
+  FROM posting_facts GROUP BY posted_date)
+SELECT *, CAST(round(CAST(100 * jobs_with_salary AS DECIMAL(38,10)) / total_jobs_posted, 1) AS DOUBLE) AS pct_with_salary,
+       avg(total_jobs_posted) OVER w AS jobs_7d_ma, avg(avg_salary) OVER w AS salary_7d_ma
+FROM d WINDOW w AS (ORDER BY posted_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+
+def _role_stats_sql(min_sample: int) -> str:
+    m = "salary_midpoint"
+    return f"""
+SELECT job_category, seniority_level, CAST(count(*) AS BIGINT) AS sample_size,
+       {_R(f'avg({m})', 0)} AS avg_salary,
+       {_R(f'quantile_cont({m}, 0.1)', 0)} AS p10_salary, {_R(f'quantile_cont({m}, 0.25)', 0)} AS p25_salary,
+       {_R(f'quantile_cont({m}, 0.5)', 0)} AS median_salary, {_R(f'quantile_cont({m}, 0.75)', 0)} AS p75_salary,
+       {_R(f'quantile_cont({m}, 0.9)', 0)} AS p90_salary, {_R(f'stddev_samp({m})', 0)} AS salary_stddev
+FROM posting_facts WHERE {m} IS NOT NULL
+GROUP BY job_category, seniority_level HAVING count(*) >= {min_sample}
+"""
+
+
+SALARY_BY_ROLE_MART_SQL = _role_stats_sql(10)
+ROLE_SALARY_STATS_SQL = _role_stats_sql(1)
+
+POSTING_LIFECYCLE_SQL = """
+SELECT job_key, job_title, company_name, job_category, seniority_level, first_posted_date, last_seen_date,
+       DATE '2024-03-21' AS analysis_date, CAST(last_seen_date - first_posted_date AS INTEGER) AS days_active,
+       coalesce(last_seen_date < DATE '2024-03-18', false) AS is_closed
+FROM (SELECT job_key, job_title, company_name, job_category, seniority_level,
+             min(posted_date) AS first_posted_date, CAST(max(extracted_at) AS DATE) AS last_seen_date
+      FROM posting_facts GROUP BY ALL) t
+"""
+
+TIME_TO_FILL_MART_SQL = f"""
+SELECT job_category, seniority_level, CAST(count(*) AS BIGINT) AS total_jobs_tracked,
+       CAST(count(*) FILTER (WHERE is_closed) AS BIGINT) AS total_closed_jobs,
+       {_R('avg(days_active) FILTER (WHERE is_closed)', 1)} AS avg_time_to_fill_days,
+       {_R('quantile_cont(days_active, 0.5) FILTER (WHERE is_closed)', 1)} AS median_time_to_fill_days,
+       CAST(count(*) FILTER (WHERE NOT is_closed) AS BIGINT) AS currently_active_jobs,
+       {_R('avg(days_active) FILTER (WHERE NOT is_closed)', 1)} AS avg_age_of_active_jobs
+FROM ({POSTING_LIFECYCLE_SQL}) l GROUP BY job_category, seniority_level
+"""
+
+TIME_TO_FILL_BY_COMPANY_SQL = f"""
+SELECT company_name, CAST(count(*) AS BIGINT) AS tracked, CAST(count(*) FILTER (WHERE is_closed) AS BIGINT) AS closed,
+       {_R('avg(days_active) FILTER (WHERE is_closed)', 1)} AS avg_days_to_fill,
+       {_R('quantile_cont(days_active, 0.5) FILTER (WHERE is_closed)', 1)} AS median_days_to_fill,
+       {_R('avg(days_active) FILTER (WHERE NOT is_closed)', 1)} AS active_avg_age
+FROM ({POSTING_LIFECYCLE_SQL}) l WHERE company_name IS NOT NULL
+GROUP BY company_name HAVING count(*) >= 5
+"""
+
+MARKET_SNAPSHOT_SQL = f"""
+SELECT posted_date, total_jobs_posted, unique_companies, median_salary, pct_with_salary
+FROM ({DAILY_METRICS_MART_SQL}) d ORDER BY posted_date DESC LIMIT 1
+"""
+
+SALARY_DISTRIBUTION_SQL = f"""
+SELECT job_category, seniority_level, sample_size, p25_salary, median_salary, p75_salary
+FROM ({SALARY_BY_ROLE_MART_SQL}) r WHERE job_category = 'Data Analyst'
+"""
+
+LATEST_POSTINGS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY posted_date DESC NULLS FIRST, job_key NULLS FIRST, job_title NULLS FIRST,
+                                  company_name NULLS FIRST, location_raw NULLS FIRST) AS INTEGER) AS place,
+         job_title AS title, company_name AS company, location_raw AS location, job_category AS category,
+         seniority_level AS seniority, salary_midpoint AS estimated_salary, posted_date
+  FROM posting_facts) t
+WHERE place <= 100 AND seniority = 'Senior'
+"""
+
+POSTINGS_WITH_ESTIMATES_SQL = """
+SELECT f.job_key, f.job_title, f.company_name, f.salary_midpoint, p.predicted_salary,
+       coalesce(f.salary_midpoint, p.predicted_salary) AS estimated_salary,
+       f.salary_midpoint IS NULL AND p.predicted_salary IS NOT NULL AS is_estimated
+FROM posting_facts f LEFT JOIN salary_predictions p USING (job_key)
+"""
+
+_SKILL_ROWS = "(SELECT *, unnest(list_distinct(skills_array)) AS skill FROM posting_facts)"
+
+SKILL_DEMAND_SQL = f"""
+SELECT skill, CAST(count(*) AS BIGINT) AS postings, CAST(count(DISTINCT job_key) AS BIGINT) AS distinct_job_keys,
+       count(*) / (SELECT count(*) FROM posting_facts) AS share,
+       quantile_cont(salary_midpoint, 0.5) AS median_salary
+FROM {_SKILL_ROWS} s GROUP BY skill
+"""
+
+SKILL_DEMAND_BY_CATEGORY_SQL = f"""
+WITH c AS (SELECT job_category, count(*) AS category_rows FROM posting_facts GROUP BY job_category)
+SELECT s.job_category, skill, CAST(count(*) AS BIGINT) AS postings, CAST(max(c.category_rows) AS BIGINT) AS category_rows,
+       count(*) / max(c.category_rows) AS share
+FROM {_SKILL_ROWS} s JOIN c USING (job_category) GROUP BY s.job_category, skill
+"""
+
+_WEEK = "(posted_date - CAST((dayofweek(posted_date) + 6) % 7 AS INTEGER))"
+
+SKILL_TREND_WEEKLY_SQL = f"""
+WITH w AS (SELECT {_WEEK} AS week_start, count(*) AS week_rows FROM posting_facts GROUP BY 1)
+SELECT {_WEEK} AS week_start, skill, CAST(count(*) AS BIGINT) AS postings, CAST(max(w.week_rows) AS BIGINT) AS week_rows,
+       count(*) / max(w.week_rows) AS share
+FROM {_SKILL_ROWS} s JOIN w ON w.week_start = {_WEEK} GROUP BY 1, 2
+"""
+
+SKILL_PAIR_COUNTS_SQL = f"""
+WITH s AS (SELECT row_number() OVER () AS rid, list_distinct(skills_array) AS labels FROM posting_facts),
+     one AS (SELECT rid, unnest(labels) AS skill FROM s),
+     n AS (SELECT skill, count(*) AS n FROM one GROUP BY skill),
+     pairs AS (SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS together
+               FROM one a JOIN one b ON a.rid = b.rid AND a.skill < b.skill GROUP BY 1, 2)
+SELECT skill_a, skill_b, CAST(together AS BIGINT) AS together,
+       CAST(na.n + nb.n - together AS BIGINT) AS either, together / (na.n + nb.n - together) AS jaccard
+FROM pairs JOIN n na ON na.skill = skill_a JOIN n nb ON nb.skill = skill_b
+"""
+
+SKILL_SALARY_PREMIUM_SQL = f"""
+WITH labels AS (SELECT DISTINCT skill FROM {_SKILL_ROWS} x),
+     paid AS (SELECT salary_midpoint, list_distinct(skills_array) AS labels FROM posting_facts
+              WHERE salary_midpoint IS NOT NULL),
+     tagged AS (SELECT l.skill, coalesce(list_contains(p.labels, l.skill), false) AS holds, p.salary_midpoint
+                FROM labels l, paid p)
+SELECT skill,
+       CAST(count(*) FILTER (WHERE holds) AS BIGINT) AS n_with,
+       CAST(count(*) FILTER (WHERE NOT holds) AS BIGINT) AS n_without,
+       quantile_cont(salary_midpoint, 0.5) FILTER (WHERE holds) AS median_with,
+       quantile_cont(salary_midpoint, 0.5) FILTER (WHERE NOT holds) AS median_without,
+       quantile_cont(salary_midpoint, 0.5) FILTER (WHERE holds)
+         - quantile_cont(salary_midpoint, 0.5) FILTER (WHERE NOT holds) AS premium
+FROM labels LEFT JOIN tagged USING (skill) GROUP BY skill
+"""
+
+WEEKLY_CATEGORY_TREND_SQL = f"""
+WITH w AS (SELECT {_WEEK} AS week_start, job_category, count(*) AS postings FROM posting_facts GROUP BY 1, 2)
+SELECT a.week_start, a.job_category, CAST(a.postings AS BIGINT) AS postings,
+       CAST(coalesce(b.postings, 0) AS BIGINT) AS prev_postings,
+       CAST(a.postings - coalesce(b.postings, 0) AS BIGINT) AS change,
+       CASE WHEN coalesce(b.postings, 0) <> 0 THEN 100.0 * (a.postings - b.postings) / b.postings END AS pct_change
+FROM w a LEFT JOIN w b ON b.week_start = a.week_start - 7 AND b.job_category IS NOT DISTINCT FROM a.job_category
+"""
+
+SENIORITY_MIX_BY_CATEGORY_SQL = """
+SELECT job_category, seniority_level, CAST(count(*) AS BIGINT) AS postings,
+       CAST(sum(count(*)) OVER (PARTITION BY job_category) AS BIGINT) AS category_rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY job_category) AS share
+FROM posting_facts GROUP BY 1, 2
+"""
+
+REMOTE_SHARE_DAILY_SQL = """
+SELECT posted_date, CAST(count(*) AS BIGINT) AS postings,
+       CAST(count(*) FILTER (WHERE coalesce(lower(location_raw) LIKE '%remote%', false)) AS BIGINT) AS remote_postings,
+       count(*) FILTER (WHERE coalesce(lower(location_raw) LIKE '%remote%', false)) / count(*) AS remote_share
+FROM posting_facts GROUP BY posted_date
+"""
+
+SALARY_BAND_HISTOGRAM_SQL = """
+SELECT job_category, CAST(floor(salary_midpoint / 10000) * 10000 AS DOUBLE) AS band_start, CAST(count(*) AS BIGINT) AS postings
+FROM posting_facts WHERE salary_midpoint IS NOT NULL GROUP BY 1, 2
+"""
+
+COMPANY_SALARY_RANK_SQL = """
+SELECT * FROM (
+  SELECT job_category, company_name, CAST(count(*) AS BIGINT) AS n, quantile_cont(salary_midpoint, 0.5) AS median_salary,
+         CAST(rank() OVER (PARTITION BY job_category ORDER BY quantile_cont(salary_midpoint, 0.5) DESC) AS INTEGER)
+           AS salary_rank
+  FROM posting_facts WHERE salary_midpoint IS NOT NULL AND company_name IS NOT NULL
+  GROUP BY 1, 2 HAVING count(*) >= 3) t
+WHERE salary_rank <= 10
+"""
+
+COMPANY_HIRING_TOP_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY postings DESC, company_name) AS INTEGER) AS place, * FROM (
+  SELECT company_name, CAST(count(DISTINCT job_key) AS BIGINT) AS postings, CAST(count(*) AS BIGINT) AS n_rows,
+         count(salary_midpoint) / count(*) AS salaried_share, quantile_cont(salary_midpoint, 0.5) AS median_salary
+  FROM posting_facts WHERE company_name IS NOT NULL GROUP BY company_name) t
+ORDER BY postings DESC, company_name LIMIT 20
+"""
+
+LOCATION_SALARY_STATS_SQL = """
+SELECT location_raw, CAST(count(*) AS BIGINT) AS n, avg(salary_midpoint) AS mean,
+       quantile_cont(salary_midpoint, 0.25) AS p25, quantile_cont(salary_midpoint, 0.5) AS median,
+       quantile_cont(salary_midpoint, 0.75) AS p75
+FROM posting_facts WHERE salary_midpoint IS NOT NULL GROUP BY location_raw HAVING count(*) >= 10
+"""
+
+FACT_STALENESS_BY_SOURCE_SQL = f"""
+WITH s AS (SELECT source, job_key, max(extracted_at) AS stored_max FROM posting_facts GROUP BY 1, 2),
+     r AS (SELECT {rsql.key_sql('source', 'source_id')} AS job_key, max(extracted_at) AS raw_max
+           FROM raw_job_postings GROUP BY 1)
+SELECT source, CAST(count(*) AS BIGINT) AS stored_keys,
+       CAST(count(*) FILTER (WHERE raw_max > stored_max) AS BIGINT) AS newer_in_raw,
+       CAST(count(*) FILTER (WHERE raw_max IS NULL) AS BIGINT) AS missing_in_raw
+FROM s LEFT JOIN r USING (job_key) GROUP BY source
+"""
+
+SALARY_GROUP_BASELINE_SQL = """
+SELECT job_category, seniority_level, CAST(count(salary_midpoint) AS BIGINT) AS n_salaried,
+       CAST(count(*) FILTER (WHERE salary_midpoint IS NULL) AS BIGINT) AS n_missing,
+       coalesce(avg(salary_midpoint), (SELECT avg(salary_midpoint) FROM posting_facts)) AS mean_salary,
+       count(salary_midpoint) = 0 AS fallback
+FROM posting_facts GROUP BY 1, 2
+"""
+
+STALE_PREDICTION_REPORT_SQL = """
+WITH f AS (SELECT job_key, max(salary_midpoint) AS stated_salary FROM posting_facts GROUP BY job_key)
+SELECT p.job_key, p.predicted_salary, p.prediction_date,
+       CASE WHEN f.job_key IS NULL THEN 'orphan' ELSE 'stale' END AS status, f.stated_salary
+FROM salary_predictions p LEFT JOIN f USING (job_key)
+WHERE f.job_key IS NULL OR f.stated_salary IS NOT NULL
+"""
+
+_CLEANED_RAW = """
+(SELECT *, trim(lower(title), ' ') AS job_title, trim(company, ' ') AS company_name, trim(location, ' ') AS location_raw
+ FROM raw_job_postings WHERE source IN ('adzuna', 'remoteok', 'themuse') AND title IS NOT NULL)
+"""
+
+CROSS_SOURCE_DUPLICATES_SQL = f"""
+SELECT job_title, company_name, location_raw, list_sort(list_distinct(list(source))) AS sources,
+       CAST(count(DISTINCT (source, source_id)) AS BIGINT) AS job_keys,
+       min(extracted_at) AS first_seen, max(extracted_at) AS last_seen
+FROM {_CLEANED_RAW} c GROUP BY 1, 2, 3 HAVING count(DISTINCT source) >= 2
+"""
+
+REPOST_DETECTION_SQL = f"""
+SELECT source, job_title, company_name, location_raw, CAST(count(DISTINCT source_id) AS BIGINT) AS ids,
+       min(posted_date) AS first_posted, max(posted_date) AS last_posted, CAST(count(*) AS BIGINT) AS sightings
+FROM {_CLEANED_RAW} c GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT source_id) >= 2
+"""
+
+SIGHTING_HISTORY_SQL = """
+SELECT source, source_id, CAST(count(*) AS BIGINT) AS sightings,
+       CAST(count(DISTINCT extraction_date) AS BIGINT) AS days_seen, CAST(count(DISTINCT extraction_id) AS BIGINT) AS runs,
+       min(extracted_at) AS first_extracted_at, max(extracted_at) AS last_extracted_at,
+       min(posted_date) AS first_posted, CAST(count(DISTINCT title) AS BIGINT) AS titles
+FROM raw_job_postings GROUP BY 1, 2
+"""
+
+SALARY_ANNUALIZATION_AUDIT_SQL = f"""
+SELECT extraction_date, source, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE salary_min IS NOT NULL OR salary_max IS NOT NULL) AS BIGINT) AS with_salary,
+       CAST(sum(CASE WHEN source <> 'themuse' AND salary_min < 1000 THEN 1 ELSE 0 END
+              + CASE WHEN source <> 'themuse' AND salary_max < 1000 THEN 1 ELSE 0 END) AS BIGINT) AS hourly_bounds,
+       CAST(count(*) FILTER (WHERE {rsql.annual_sql('salary_min')} > {rsql.annual_sql('salary_max')}) AS BIGINT) AS inverted,
+       CAST(count(*) FILTER (WHERE {rsql.annual_sql('salary_min')} > 1000000 OR {rsql.annual_sql('salary_max')} > 1000000)
+            AS BIGINT) AS over_million,
+       CAST(count(*) FILTER (WHERE salary_min < 0 OR salary_max < 0) AS BIGINT) AS negative
+FROM raw_job_postings WHERE source IN ('adzuna', 'remoteok', 'themuse') GROUP BY 1, 2
+"""
+
+EXTRACTION_RUN_SUMMARY_SQL = """
+SELECT r.extraction_id, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT (source, source_id)) AS BIGINT) AS distinct_postings,
+       CAST(count(*) - max(d.distinct_rows) AS BIGINT) AS repeat_rows,
+       CAST(count(*) FILTER (WHERE title IS NULL) AS BIGINT) AS null_titles,
+       CAST(count(*) FILTER (WHERE NOT coalesce(source IN ('adzuna', 'remoteok', 'themuse'), false)) AS BIGINT)
+         AS unknown_source_rows,
+       min(extracted_at) AS first_extracted_at, max(extracted_at) AS last_extracted_at,
+       CAST(count(DISTINCT source) AS BIGINT) AS sources
+FROM raw_job_postings r
+JOIN (SELECT extraction_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM raw_job_postings) x GROUP BY 1) d
+  ON d.extraction_id = r.extraction_id
+GROUP BY r.extraction_id
+"""
+
+DUPLICATE_RAW_ROWS_SQL = """
+SELECT source, source_id, extraction_id, extracted_at, CAST(count(*) AS BIGINT) AS copies
+FROM raw_job_postings GROUP BY ALL HAVING count(*) > 1
+"""
+
+TITLE_VARIANTS_SQL = """
+SELECT trim(lower(title), ' ') AS job_title, CAST(count(DISTINCT title) AS BIGINT) AS spellings,
+       CAST(count(*) AS BIGINT) AS sightings
+FROM raw_job_postings WHERE title IS NOT NULL GROUP BY 1 HAVING count(DISTINCT title) >= 2
+"""
+
+POSTING_CHURN_DAILY_SQL = """
+WITH p AS (SELECT DISTINCT source, source_id, extraction_date FROM raw_job_postings),
+     d AS (SELECT extraction_date, lag(extraction_date) OVER (ORDER BY extraction_date) AS prev_date
+           FROM (SELECT DISTINCT extraction_date FROM p) x),
+     f AS (SELECT source, source_id, min(extraction_date) AS first_date FROM p GROUP BY 1, 2)
+SELECT d.extraction_date,
+       CAST((SELECT count(*) FROM p WHERE p.extraction_date = d.extraction_date) AS BIGINT) AS active_postings,
+       CAST((SELECT count(*) FROM f WHERE f.first_date = d.extraction_date) AS BIGINT) AS new_postings,
+       CAST((SELECT count(*) FROM p WHERE p.extraction_date = d.extraction_date)
+          - (SELECT count(*) FROM f WHERE f.first_date = d.extraction_date) AS BIGINT) AS returning_postings,
+       CAST(coalesce((SELECT count(*) FROM p a WHERE a.extraction_date = d.prev_date
+          AND NOT EXISTS (SELECT 1 FROM p b WHERE b.extraction_date = d.extraction_date
+                          AND b.source = a.source AND b.source_id = a.source_id)), 0) AS BIGINT) AS gone_postings
+FROM d
+"""
