@@ -29,17 +29,19 @@ def token_sets(fact: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
     return toks.where(F.size("tokens") >= min_tokens).distinct()
 
 
-def minhash_signature(tokens, n: int):
-    """Array of ``n`` minima of seeded 64-bit hashes over the tokens."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.array_min(F.transform(tokens, lambda t: F.xxhash64(t, i))),
-    )
+def minhash_signature(hashes_col: str, n: int):
+    """Array of ``n`` MinHash values of an array of 64-bit token hashes.
+
+    Hash function i re-hashes each token's 64-bit hash with seed i, which is
+    much cheaper than hashing every token's text ``n`` times.
+    """
+    return F.expr(f"transform(sequence(0, {n - 1}), i -> array_min(transform({hashes_col}, h -> xxhash64(h, i))))")
 
 
 def candidate_pairs(sets: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """Pairs (set_a < set_b) of distinct token sets sharing at least one band bucket."""
-    sig = sets.select("set_id", minhash_signature(F.col("tokens"), bands * rows).alias("sig"))
+    hashed = sets.select("set_id", F.transform("tokens", lambda t: F.xxhash64(t)).alias("h"))
+    sig = hashed.select("set_id", minhash_signature("h", bands * rows).alias("sig"))
     buckets = sig.select(
         "set_id",
         F.posexplode(

@@ -107,11 +107,15 @@ def skill_salary_premium(fact: DataFrame) -> DataFrame:
     hist = tagged.groupBy("skill", "holds", "salary_midpoint").agg(F.count(F.lit(1)).alias("cnt"))
     med = percentiles_from_histogram(hist, ["skill", "holds"], "salary_midpoint", "cnt", {"median": 0.5})
     labels = skill_rows(fact).select("skill").distinct()
-    w = med.where(F.col("holds")).select("skill", F.col("n").alias("n_with"), F.col("median").alias("median_with"))
-    wo = med.where(~F.col("holds")).select(
-        "skill", F.col("n").alias("n_without"), F.col("median").alias("median_without")
+    # One row per label: the holding and non-holding medians side by side.
+    holds = F.col("holds")
+    sides = med.groupBy("skill").agg(
+        F.max(F.when(holds, F.col("n"))).alias("n_with"),
+        F.max(F.when(holds, F.col("median"))).alias("median_with"),
+        F.max(F.when(~holds, F.col("n"))).alias("n_without"),
+        F.max(F.when(~holds, F.col("median"))).alias("median_without"),
     )
-    out = labels.join(w, "skill", "left").join(wo, "skill", "left")
+    out = labels.join(sides, "skill", "left")
     return out.select(
         "skill",
         F.coalesce("n_with", F.lit(0)).cast("long").alias("n_with"),

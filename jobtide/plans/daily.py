@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import incremental as inc
-from jobtide.operators import marts, ml, quality
+from jobtide.operators import marts, ml, quality, serving
 from jobtide.operators.staging import stage_raw_postings
 from jobtide.plans.feed_jobs import ingest_pages
 from jobtide.plans.settings import REPORT_DAY, REPORT_NOW, use_utc
@@ -54,14 +54,17 @@ def daily_refresh(
     fact = facts.replace(inc.refresh_fact(raw, facts.read(), as_of, now))
     report.append(("fact", "ok", fact.count(), "fact rows after upsert"))
 
-    # 3. Marts, each replaced as a whole.
+    # 3. Marts, each replaced as a whole, then exposed to dashboard SQL.
+    published_marts = {"fct_job_postings": fact}
     for name, mart in (
         ("agg_daily_metrics", marts.daily_metrics(fact)),
         ("agg_salary_by_role", marts.salary_by_role(fact)),
         ("agg_time_to_fill", marts.time_to_fill(fact, as_of)),
     ):
         published = VersionedTable(spark, f"{work}/marts/{name}").replace(mart)
+        published_marts[name] = published
         report.append((name, "ok", published.count(), "mart replaced"))
+    serving.register_marts(spark, published_marts)
 
     # 4. Checks: staged tests on the newest adzuna staging, raw suite on the
     #    newest extraction run.

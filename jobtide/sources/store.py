@@ -143,16 +143,19 @@ class ChangeLog:
     def read_all(self) -> DataFrame:
         return self.spark.read.parquet(self.root)
 
-    def current(self, columns: list[str], up_to: int | None = None) -> DataFrame:
+    def current(self, columns: list[str], up_to: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table: for each key, the rows of its highest version.
 
         The highest version per key comes from a grouped max (partial
         aggregation before the shuffle), joined back on (key, version), so a
-        hot key never lands in one sort task.
+        hot key never lands in one sort task. ``keys`` (a one-column frame of
+        key values) restricts the work to those keys.
         """
         log = self.read_all()
         if up_to is not None:
             log = log.where(F.col(self.VERSION) <= up_to)
+        if keys is not None:
+            log = log.join(keys, self.key, "left_semi")
         latest = log.groupBy(self.key).agg(F.max(self.VERSION).alias(self.VERSION))
         return log.join(latest, [self.key, self.VERSION], "left_semi").select(*columns)
 

@@ -285,9 +285,10 @@ def stream_posting_fact(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        current = log.current([*FACT_COLUMNS, ChangeLog.VERSION], up_to=batch_id).persist()
-        staged = stage_raw_postings(batch, as_of, now)
+        staged = stage_raw_postings(batch, as_of, now).persist()
         keys = staged.select("job_key").distinct()
+        # Only the keys this micro-batch touches are read back from the log.
+        current = log.current([*FACT_COLUMNS, ChangeLog.VERSION], up_to=batch_id, keys=keys).persist()
         stored_max = (
             current.where(F.col(ChangeLog.VERSION) == 0)
             .join(keys, "job_key", "left_semi")
@@ -302,6 +303,7 @@ def stream_posting_fact(
         rows = to_fact(enrich(newer.drop("__stored_max")), as_of).withColumn("__v", F.lit(version))
         log.write_versions(rows, "__v")
         current.unpersist()
+        staged.unpersist()
 
     stream = stream_table(spark, data_dir, RAW_LOG, max_files_per_trigger)
     run_to_end(_start(stream, f"{work}/checkpoint", handle, mode="append"))
