@@ -70,3 +70,14 @@ def stage_raw_postings(
     """
     recent = known_feed_rows(raw).where(F.col("posted_date") >= ntz(lookback_start(as_of, days)))
     return clean_sightings(recent, now).select(*STAGED_COLUMNS)
+
+
+def stage_source(raw: DataFrame, source: str, as_of: dt.date, now: dt.datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Staged sightings of one feed (exact source text); the per-feed staging views."""
+    return stage_raw_postings(raw.where(F.col("source") == source), as_of, now, days)
+
+
+def register_staging_views(spark, raw: DataFrame, as_of: dt.date, now: dt.datetime, sources=KNOWN_SOURCES) -> None:
+    """Expose each feed's staged sightings as a temporary view ``stg_<source>_jobs``."""
+    for source in sources:
+        stage_source(raw, source, as_of, now).createOrReplaceTempView(f"stg_{source}_jobs")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import incremental as inc
 from jobtide.operators import marts, ml, quality, serving
-from jobtide.operators.staging import stage_raw_postings
+from jobtide.operators.staging import register_staging_views, stage_raw_postings
 from jobtide.plans.feed_jobs import ingest_pages
 from jobtide.plans.settings import REPORT_DAY, REPORT_NOW, use_utc
 from jobtide.schemas import RAW_COLUMNS
@@ -49,7 +49,9 @@ def daily_refresh(
     raw = read_table(spark, data_dir, RAW_LOG).select(*RAW_COLUMNS).unionByName(appended)
     report.append(("ingest", "ok", appended.count(), "records appended to the raw log"))
 
-    # 2. Fact: incremental upsert into a new version of the stored fact.
+    # 2. Staging views per feed, then the fact: incremental upsert into a new
+    #    version of the stored fact.
+    register_staging_views(spark, raw, as_of, now)
     facts = VersionedTable(spark, f"{work}/fact", base_path=table_path(data_dir, FACT))
     fact = facts.replace(inc.refresh_fact(raw, facts.read(), as_of, now))
     report.append(("fact", "ok", fact.count(), "fact rows after upsert"))

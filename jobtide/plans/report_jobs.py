@@ -560,7 +560,10 @@ GROUP BY r.extraction_id
 
 DUPLICATE_RAW_ROWS_SQL = """
 SELECT source, source_id, extraction_id, extracted_at, CAST(count(*) AS BIGINT) AS copies
-FROM raw_job_postings GROUP BY ALL HAVING count(*) > 1
+FROM raw_job_postings
+GROUP BY source, source_id, title, company, location, salary_min, salary_max, salary_currency, description, url,
+         posted_date, extracted_at, raw_data, extraction_date, extraction_id
+HAVING count(*) > 1
 """
 
 TITLE_VARIANTS_SQL = """

@@ -119,3 +119,4 @@ def test_daily_run_reports_every_step(spark, data_root):
     if any(s == "failed" for s in statuses.values()):
         assert statuses["predict"] == "skipped"
     assert spark.table("agg_daily_metrics").count() > 0
+    assert spark.table("stg_adzuna_jobs").where(F.col("source") != "adzuna").count() == 0
