@@ -110,7 +110,10 @@ def replay_batches(
     winners = keep_latest(staged, [DAY, "job_title", "company_name", "location_raw"])
 
     # Running watermark over days: one row per day, a window over few rows.
-    per_day_max = winners.groupBy(DAY).agg(F.max("extracted_at").alias("day_max"))
+    # A day's newest staged row always wins its group, so the per-day maximum
+    # is taken from the staged rows (a narrow partial aggregate) rather than
+    # from the deduplicated ones, which would be computed a second time.
+    per_day_max = staged.groupBy(DAY).agg(F.max("extracted_at").alias("day_max"))
     prior = F.max("day_max").over(Window.orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1))
     if start_watermark is not None:
         prior = F.greatest(F.coalesce(prior, ntz(start_watermark)), ntz(start_watermark))
