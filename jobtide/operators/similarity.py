@@ -57,27 +57,37 @@ def near_duplicate_pairs(fact: DataFrame, threshold: float = THRESHOLD) -> DataF
     """Pairs of different job_keys whose descriptions are nearly the same text.
 
     jaccard is the exact similarity of the closest descriptions of the two
-    keys; pairs below ``threshold`` are dropped.
+    keys; pairs below ``threshold`` are dropped. Candidate set pairs are
+    scored once; key pairs are then formed by joining each side's members
+    and ordering the two keys, so no pair list is built twice.
     """
     keyed = token_sets(fact)
     # One id per distinct token set; the digest is only an identifier.
     keyed = keyed.withColumn("set_id", F.sha2(F.concat_ws("\u0001", "tokens"), 256))
     sets = keyed.select("set_id", "tokens").dropDuplicates(["set_id"])
-    members = keyed.select("set_id", "job_key")
+    members = keyed.select("set_id", "job_key").distinct()
 
-    cand = candidate_pairs(sets)
     ta = sets.select(F.col("set_id").alias("set_a"), F.col("tokens").alias("ta"))
     tb = sets.select(F.col("set_id").alias("set_b"), F.col("tokens").alias("tb"))
-    scored = cand.join(ta, "set_a").join(tb, "set_b")
     inter = F.size(F.array_intersect("ta", "tb"))
     union = F.size(F.array_union("ta", "tb"))
-    similar = scored.select("set_a", "set_b", (inter / union).alias("jaccard")).where(F.col("jaccard") >= threshold)
-    # Identical sets pair with themselves at similarity 1.
-    same = sets.select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0).alias("jaccard"))
-    both_ways = similar.unionByName(similar.select(F.col("set_b").alias("set_a"), F.col("set_a").alias("set_b"), "jaccard"))
-    links = both_ways.unionByName(same)
-
-    ka = members.select(F.col("set_id").alias("set_a"), F.col("job_key").alias("job_key_a"))
-    kb = members.select(F.col("set_id").alias("set_b"), F.col("job_key").alias("job_key_b"))
-    pairs = links.join(ka, "set_a").join(kb, "set_b").where(F.col("job_key_a") < F.col("job_key_b"))
-    return pairs.groupBy("job_key_a", "job_key_b").agg(F.max("jaccard").alias("jaccard"))
+    similar = (
+        candidate_pairs(sets)
+        .join(ta, "set_a")
+        .join(tb, "set_b")
+        .select("set_a", "set_b", (inter / union).alias("jaccard"))
+        .where(F.col("jaccard") >= threshold)
+    )
+    ka = members.select(F.col("set_id").alias("set_a"), F.col("job_key").alias("ka"))
+    kb = members.select(F.col("set_id").alias("set_b"), F.col("job_key").alias("kb"))
+    across = similar.join(ka, "set_a").join(kb, "set_b").where(F.col("ka") != F.col("kb"))
+    across = across.select(
+        F.least("ka", "kb").alias("job_key_a"), F.greatest("ka", "kb").alias("job_key_b"), "jaccard"
+    )
+    # Keys sharing one token set are identical texts: similarity 1.
+    same = (
+        ka.join(kb, F.col("set_a") == F.col("set_b"))
+        .where(F.col("ka") < F.col("kb"))
+        .select(F.col("ka").alias("job_key_a"), F.col("kb").alias("job_key_b"), F.lit(1.0).alias("jaccard"))
+    )
+    return across.unionByName(same).groupBy("job_key_a", "job_key_b").agg(F.max("jaccard").alias("jaccard"))
