@@ -103,9 +103,10 @@ class FactHistory:
     rows are committed, so a stopped run resumes after that day.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files_per_day: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files_per_day = files_per_day
         self.log = ChangeLog(spark, f"{self.root}/changes", key="job_key")
         self.progress_path = f"{self.root}/progress"
 
@@ -128,7 +129,10 @@ class FactHistory:
             end = last_day if days_per_job is None else min(last_day, start + dt.timedelta(days=days_per_job - 1))
             loaded = inc.replay_batches(raw, start, end, start_watermark=mark)
             loaded = loaded.withColumn("__day_no", F.datediff(F.col(inc.DAY), F.lit(EPOCH_DAY))).drop(inc.DAY)
-            self.log.write_versions(loaded, "__day_no")
+            # Group each day's rows into ``files_per_day`` files (spread by key)
+            # instead of one file per day and input partition.
+            bucket = F.pmod(F.xxhash64("job_key"), F.lit(self.files_per_day))
+            self.log.write_versions(loaded.repartition("__day_no", bucket), "__day_no")
             # The newest loaded time so far, read from this job's partitions only.
             lo_no, hi_no = _day_no(start), _day_no(end)
             written = self.log.read_all().where(F.col(ChangeLog.VERSION).between(lo_no, hi_no))
