@@ -27,13 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job outputs.
 
-    Taken from the session's ``spark.checkpoint.dir``. When it is unset, as
-    in a single-machine session, a fresh local folder is created once and
-    registered in the session so later calls agree.
+    Taken from the session's ``spark.checkpoint.dir``. When it is unset in a
+    single-machine (``local``) session, a fresh local folder is created once
+    and registered in the session so later calls agree; on a cluster the
+    setting is required, since executors must share the folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="jobtide-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc._jsc.sc().getCheckpointDir().isDefined():
