@@ -4,8 +4,7 @@ Steps, in order: ingest the landed pages into the raw log, upsert the fact
 from the raw log, rebuild the three marts, run the staged and raw-batch
 checks, and, only if no blocking check failed, estimate missing salaries and
 merge them into the predictions table. The marts are published before the
-checks run, as in the original schedule; a failing check blocks only the
-model step. The staged uniqueness test is reported as a warning.
+checks run, so a failing check blocks only the model step. The staged uniqueness test is reported as a warning.
 """
 
 from __future__ import annotations
