@@ -53,10 +53,13 @@ def salary_pipeline(num_trees: int = NUM_TREES, seed: int = SEED, max_depth: int
     ``handleInvalid='keep'`` sends unseen and NULL values to an extra index
     that ``dropLast`` then removes, so they encode as all zeros.
     """
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in FEATURES
-    ]
+    # One indexer for all three columns: their labels are counted in one pass.
+    indexer = StringIndexer(
+        inputCols=FEATURES,
+        outputCols=[f"{c}__idx" for c in FEATURES],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in FEATURES], outputCols=[f"{c}__vec" for c in FEATURES], dropLast=True
     )
@@ -73,7 +76,7 @@ def salary_pipeline(num_trees: int = NUM_TREES, seed: int = SEED, max_depth: int
         subsamplingRate=1.0,
         bootstrap=True,
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, forest])
+    return Pipeline(stages=[indexer, encoder, assembler, forest])
 
 
 def fit_salary_model(train: DataFrame, **kwargs) -> PipelineModel:
