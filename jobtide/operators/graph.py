@@ -21,18 +21,22 @@ def _cut(df: DataFrame, i: int) -> DataFrame:
     return df.persist()
 
 
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "link") -> DataFrame:
+def connected_components(
+    memberships: DataFrame, node: str = "node", group: str = "link", nodes: DataFrame | None = None
+) -> DataFrame:
     """Component label (smallest node id) of every node of a bipartite graph.
 
     ``memberships`` holds (node, link) pairs: nodes sharing a link are
     connected. No pairs of nodes are materialised: labels flow node -> link
     -> node as grouped minima, which run with partial aggregation, so a link
     shared by a third of all nodes is reduced map-side. Iterates until no
-    label changes (at most the graph's diameter).
+    label changes (at most the graph's diameter). ``nodes`` (one column
+    ``node``) adds nodes that have no link; each is its own component.
     Output: (node, component).
     """
     edges = memberships.select(F.col(node).alias("node"), F.col(group).alias("link")).distinct().persist()
-    labels = edges.select("node").distinct().withColumn("component", F.col("node")).persist()
+    all_nodes = edges.select("node") if nodes is None else nodes.select("node").unionByName(edges.select("node"))
+    labels = all_nodes.distinct().withColumn("component", F.col("node")).persist()
     i = 0
     while True:
         link_min = edges.join(labels, "node").groupBy("link").agg(F.min("component").alias("link_label"))

@@ -15,6 +15,7 @@ from jobtide.operators.graph import connected_components, pagerank
 from jobtide.operators.similarity import near_duplicate_pairs
 from jobtide.plans import reference_sql as rsql
 from jobtide.plans.settings import FACT_DAY, use_utc
+from jobtide.schemas import KNOWN_SOURCES
 from jobtide.sources.store import VersionedTable
 from jobtide.sources.tables import FACT, PREDICTIONS, RAW_LOG, fresh_dir, read_table
 
@@ -250,23 +251,22 @@ def posting_churn_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of feed postings linked by URL or cleaned identity."""
-    rows = ra.cleaned_identity(_raw(spark, data_dir).where(F.col("source").isin("adzuna", "remoteok", "themuse")))
-    known = _raw(spark, data_dir).where(F.col("source").isin("adzuna", "remoteok", "themuse"))
+    known = _raw(spark, data_dir).where(F.col("source").isin(*KNOWN_SOURCES))
     node = F.concat(F.col("source"), F.lit(":"), F.col("source_id"))
     by_url = known.where(F.col("url").isNotNull() & (F.col("url") != "")).select(
         node.alias("node"), F.concat(F.lit("u\u0001"), F.col("url")).alias("link")
     )
-    by_identity = rows.where(
-        (F.col("job_title") != "") & F.col("company_name").isNotNull() & F.col("location_raw").isNotNull()
-    ).select(
-        node.alias("node"),
-        F.concat_ws("\u0001", F.lit("i"), "job_title", "company_name", "location_raw").alias("link"),
+    by_identity = (
+        ra.cleaned_identity(known)
+        .where((F.col("job_title") != "") & F.col("company_name").isNotNull() & F.col("location_raw").isNotNull())
+        .select(
+            node.alias("node"),
+            F.concat_ws("\u0001", F.lit("i"), "job_title", "company_name", "location_raw").alias("link"),
+        )
     )
-    # Every node links to itself so that nodes without shared links appear.
-    itself = known.select(node.alias("node"), F.concat(F.lit("n\u0001"), node).alias("link"))
-    labels = connected_components(by_url.unionByName(by_identity).unionByName(itself))
-    sizes = labels.groupBy(F.col("component").alias("cluster")).agg(F.count(F.lit(1)).alias("cluster_size"))
     nodes = known.select("source", "source_id", node.alias("node")).distinct()
+    labels = connected_components(by_url.unionByName(by_identity), nodes=nodes.select("node"))
+    sizes = labels.groupBy(F.col("component").alias("cluster")).agg(F.count(F.lit(1)).alias("cluster_size"))
     labelled = nodes.join(labels, "node")
     return labelled.join(sizes, labelled.component == sizes.cluster).select(
         "source",
