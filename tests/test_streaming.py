@@ -107,3 +107,37 @@ def test_stream_fact(spark, split_dir, sf001):
     kept = stored.join(replacements.select("job_key"), "job_key", "left_anti")
     want = kept.unionByName(replacements)
     assert rows(got, FACT_COLUMNS) == rows(want, FACT_COLUMNS)
+
+
+def _copy_small_tables(sf001, data):
+    for name in ("posting_facts", "search_terms", "salary_predictions"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), os.path.join(data, f"{name}.parquet"))
+
+
+def test_ingest_restart_appends_each_record_once(spark, sf001, tmp_path):
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    os.makedirs(data)
+    _copy_small_tables(sf001, data)
+    src = os.path.join(sf001, "feed_pages.parquet")
+    _split(src, data, "feed_pages", PARTS, upto=2)
+    sj.stream_ingest_pages(spark, data, work_dir=work, max_files_per_trigger=1)
+    _split(src, data, "feed_pages", PARTS)
+    got = sj.stream_ingest_pages(spark, data, work_dir=work, max_files_per_trigger=1)
+    # Running again with nothing new changes nothing.
+    again = sj.stream_ingest_pages(spark, data, work_dir=work, max_files_per_trigger=1)
+    want = feed_jobs.ingest_feed_pages(spark, sf001)
+    assert rows(got, want.columns) == rows(want)
+    assert rows(again, want.columns) == rows(want)
+
+
+def test_stream_fact_restart_equals_single_run(spark, sf001, split_dir, tmp_path):
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    os.makedirs(data)
+    _copy_small_tables(sf001, data)
+    src = os.path.join(sf001, "raw_job_postings.parquet")
+    _split(src, data, "raw_job_postings", PARTS, upto=1)
+    sj.stream_posting_fact(spark, data, work_dir=work, max_files_per_trigger=1)
+    _split(src, data, "raw_job_postings", PARTS)
+    got = sj.stream_posting_fact(spark, data, work_dir=work, max_files_per_trigger=1)
+    want = sj.stream_posting_fact(spark, split_dir, max_files_per_trigger=2)
+    assert rows(got, FACT_COLUMNS) == rows(want, FACT_COLUMNS)
