@@ -120,3 +120,16 @@ def test_daily_run_reports_every_step(spark, data_root):
         assert statuses["predict"] == "skipped"
     assert spark.table("agg_daily_metrics").count() > 0
     assert spark.table("stg_adzuna_jobs").where(F.col("source") != "adzuna").count() == 0
+
+
+def test_ingest_exports_each_run_as_csv(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "csv")
+    log = feed_jobs.ingest_feed_pages(spark, data, csv_dir=out)
+    runs = {r[0] for r in log.select("extraction_id").distinct().collect()}
+    assert {name for name in os.listdir(out)} == {f"jobs_{run}" for run in runs}
+    from jobtide.sources.sinks import read_csv_strings
+    from jobtide.schemas import RAW_COLUMNS
+
+    back = sum(read_csv_strings(spark, os.path.join(out, f"jobs_{run}"), RAW_COLUMNS).count() for run in runs)
+    assert back == log.count()
