@@ -124,9 +124,3 @@ def replay_batches(
         F.col("wm_before").isNull() | (F.col("extracted_at") > F.col("wm_before"))
     )
     return to_fact(enrich(loaded), F.col(DAY), keep=(DAY,))
-
-
-def latest_load_per_key(loaded: DataFrame, key: str = "job_key") -> DataFrame:
-    """For each key, the rows of the last day that loaded it (the final fact)."""
-    last = loaded.groupBy(key).agg(F.max(DAY).alias(DAY))
-    return loaded.join(last, [key, DAY], "left_semi")

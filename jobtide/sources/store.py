@@ -160,10 +160,4 @@ class ChangeLog:
         return log.join(latest, [self.key, self.VERSION], "left_semi").select(*columns)
 
 
-def newest_per_key(df: DataFrame, key: str, version_col: str) -> DataFrame:
-    """Rows of the highest ``version_col`` for each ``key`` (all ties kept)."""
-    latest = df.groupBy(key).agg(F.max(version_col).alias(version_col))
-    return df.join(latest, [key, version_col], "left_semi")
-
-
-__all__ = ["VersionedTable", "ChangeLog", "newest_per_key", "write_text", "read_text", "path_exists"]
+__all__ = ["VersionedTable", "ChangeLog", "write_text", "read_text", "path_exists"]
