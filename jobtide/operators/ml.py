@@ -83,16 +83,27 @@ def fit_salary_model(train: DataFrame, **kwargs) -> PipelineModel:
     return salary_pipeline(**kwargs).fit(train)
 
 
-def predict_missing(fact: DataFrame, model: PipelineModel, prediction_date: dt.datetime) -> DataFrame:
-    """One estimate per fact row without a salary (repeated keys stay repeated)."""
-    missing = fact.where(F.col(LABEL).isNull()).select("job_key", *feature_values(fact))
+def predict_missing(
+    fact: DataFrame, model: PipelineModel, prediction_date: dt.datetime, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One estimate per fact row without a salary (repeated keys stay repeated).
+
+    ``keep`` carries fact columns along (the daily run keeps each row's
+    sighting time so a merge can prefer the latest sighting of a key).
+    """
+    missing = fact.where(F.col(LABEL).isNull()).select("job_key", *feature_values(fact), *keep)
     scored = model.transform(missing)
     return scored.select(
-        "job_key", F.col("prediction").alias("predicted_salary"), ntz(prediction_date).alias("prediction_date")
+        "job_key",
+        F.col("prediction").alias("predicted_salary"),
+        ntz(prediction_date).alias("prediction_date"),
+        *keep,
     )
 
 
-def predict_missing_salaries(fact: DataFrame, prediction_date: dt.datetime, **kwargs) -> DataFrame | None:
+def predict_missing_salaries(
+    fact: DataFrame, prediction_date: dt.datetime, keep: tuple[str, ...] = (), **kwargs
+) -> DataFrame | None:
     """Train on salaried rows and score the rest; None below the row minimum."""
     train = training_set(fact).persist()
     try:
@@ -101,7 +112,7 @@ def predict_missing_salaries(fact: DataFrame, prediction_date: dt.datetime, **kw
         model = fit_salary_model(train, **kwargs)
     finally:
         train.unpersist()
-    return predict_missing(fact, model, prediction_date)
+    return predict_missing(fact, model, prediction_date, keep)
 
 
 def holdout_split(fact: DataFrame, test_prefixes=("0", "1", "2")) -> tuple[DataFrame, DataFrame]:
@@ -163,10 +174,23 @@ def group_mean_estimates(fact: DataFrame, prediction_date: dt.datetime) -> DataF
 def upsert_predictions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch keys take the batch's values; other stored keys keep theirs.
 
-    The batch is first reduced to one row per key (the latest prediction
-    date, then the largest estimate), so the result has unique keys.
+    The batch is first reduced to one row per key, so the result has unique
+    keys: the latest prediction date wins, then (when the batch carries
+    ``extracted_at`` and ``job_title``) the latest sighting of the posting
+    with the smallest title, then the largest estimate.
     """
-    one = batch.groupBy("job_key").agg(F.max(F.struct("prediction_date", "predicted_salary")).alias("__p"))
+    if {"extracted_at", "job_title"} <= set(batch.columns):
+        order = F.struct(
+            descending_time(F.col("prediction_date")).alias("d"),
+            descending_time(F.col("extracted_at")).alias("t"),
+            "job_title",
+            (-F.col("predicted_salary")).alias("s"),
+            "predicted_salary",
+            "prediction_date",
+        )
+        one = batch.groupBy("job_key").agg(F.min(order).alias("__p"))
+    else:
+        one = batch.groupBy("job_key").agg(F.max(F.struct("prediction_date", "predicted_salary")).alias("__p"))
     one = one.select("job_key", F.col("__p.predicted_salary").alias("predicted_salary"), F.col("__p.prediction_date").alias("prediction_date"))
     kept = stored.select("job_key", "predicted_salary", "prediction_date").join(one.select("job_key"), "job_key", "left_anti")
     return kept.unionByName(one)

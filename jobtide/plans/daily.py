@@ -84,7 +84,9 @@ def daily_refresh(
     if blocking:
         report.append(("predict", "skipped", 0, f"{blocking} failing checks"))
     else:
-        scored = ml.predict_missing_salaries(fact, dt.datetime.combine(as_of, dt.time(7, 0)))
+        scored = ml.predict_missing_salaries(
+            fact, dt.datetime.combine(as_of, dt.time(7, 0)), keep=("extracted_at", "job_title")
+        )
         if scored is None:
             report.append(("predict", "skipped", 0, "fewer than 50 salaried postings"))
         else:

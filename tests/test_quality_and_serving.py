@@ -133,3 +133,14 @@ def test_ingest_exports_each_run_as_csv(spark, data_root, tmp_path):
 
     back = sum(read_csv_strings(spark, os.path.join(out, f"jobs_{run}"), RAW_COLUMNS).count() for run in runs)
     assert back == log.count()
+
+
+def test_merge_prefers_the_latest_sighting_of_a_key(spark):
+    stored = spark.createDataFrame([], PREDICTIONS_SCHEMA)
+    when = dt.datetime(2024, 2, 1)
+    batch = spark.createDataFrame(
+        [("k", 9.0, when, dt.datetime(2024, 1, 1), "old title"), ("k", 5.0, when, dt.datetime(2024, 1, 5), "new title")],
+        "job_key string, predicted_salary double, prediction_date timestamp_ntz, extracted_at timestamp_ntz, job_title string",
+    )
+    (row,) = ml.upsert_predictions(stored, batch).collect()
+    assert row["predicted_salary"] == 5.0
