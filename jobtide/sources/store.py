@@ -95,6 +95,19 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
+    def path_at_most(self, version: int) -> str | None:
+        """Path of the newest committed version numbered ``version`` or lower."""
+        older = [v for v in self._versions() if v <= version]
+        return f"{self.root}/v{older[-1]:06d}" if older else self.base_path
+
+    def write_version(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as version ``version``, replacing an earlier attempt at it.
+
+        Used where versions follow an outside sequence (micro-batches): a
+        replayed batch rewrites its own version and nothing else.
+        """
+        df.write.mode("overwrite").parquet(f"{self.root}/v{version:06d}")
+
     def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version and return it read back.
 

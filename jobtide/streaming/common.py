@@ -28,24 +28,30 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 class KeyedResult:
     """A result table kept up to date from micro-batches of changed rows.
 
-    Each micro-batch's rows replace the stored rows with the same key and
-    are written as a new committed version, so a reader always sees a whole
-    table. Replaying a batch writes the same rows again, which changes
-    nothing.
+    Micro-batch ``b`` merges its rows (replacing stored rows with the same
+    key) into the table as it stood before the batch and writes the result as
+    version ``b + 1``. A replayed batch therefore rewrites the same version
+    from the same input, and a reader always sees a whole committed table.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark = spark
         self.table = VersionedTable(spark, root)
         self.keys = keys
 
-    def upsert(self, changed: DataFrame) -> None:
-        if self.table.exists():
-            stored = self.table.read()
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The table as it stood before micro-batch ``batch_id`` (None if empty)."""
+        path = self.table.path_at_most(batch_id)
+        return self.spark.read.parquet(path) if path else None
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        stored = self.before(batch_id)
+        if stored is not None:
             kept = stored.join(changed.select(*self.keys).distinct(), self.keys, "left_anti")
             merged = kept.unionByName(changed)
         else:
             merged = changed
-        self.table.replace(merged)
+        self.table.write_version(merged, batch_id + 1)
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         if self.table.exists():

@@ -65,13 +65,13 @@ def stream_daily_sighting_counts(
     q1 = _start(
         rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("sightings")),
         f"{work}/checkpoints/sightings",
-        lambda df, _id: sightings.upsert(df),
+        lambda df, batch_id: sightings.upsert(df, batch_id),
     )
     run_to_end(q1)
     q2 = _start(
         rows.dropDuplicates([*keys, "source_id"]).groupBy(*keys).agg(F.count(F.lit(1)).alias("postings")),
         f"{work}/checkpoints/postings",
-        lambda df, _id: postings.upsert(df),
+        lambda df, batch_id: postings.upsert(df, batch_id),
     )
     run_to_end(q2)
     a = sightings.read(spark, "extraction_date date, source string, sightings bigint")
@@ -103,7 +103,7 @@ def stream_quality_monitor(
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
-        sums.upsert(changed)
+        sums.upsert(changed, batch_id)
         failing = quality.raw_checks_from_sums(changed, ["extraction_id"]).where(~F.col("success"))
         (
             failing.withColumn("micro_batch", F.lit(batch_id))
@@ -150,14 +150,10 @@ def stream_first_sightings(
             F.col("__p.posted_date").alias("posted_date"),
             F.col("__p.extracted_at").alias("first_extracted_at"),
         ).persist()
-        if firsts.table.exists():
-            earlier = firsts.table.read().select(*keys)
-            # Keys announced by this very batch before a restart are not in
-            # ``earlier`` when it is replayed, so they are announced again into
-            # the same partition, which is overwritten.
-            new = flat.join(earlier, keys, "left_anti")
-        else:
-            new = flat
+        # Keys new to this batch, judged against the table before the batch,
+        # so a replayed batch announces the same keys into its own partition.
+        earlier = firsts.before(batch_id)
+        new = flat if earlier is None else flat.join(earlier.select(*keys), keys, "left_anti")
         (
             new.withColumn("micro_batch", F.lit(batch_id))
             .write.mode("overwrite")
@@ -165,7 +161,7 @@ def stream_first_sightings(
             .partitionBy("micro_batch")
             .parquet(announce)
         )
-        firsts.upsert(flat)
+        firsts.upsert(flat, batch_id)
         flat.unpersist()
 
     rows = stream_table(spark, data_dir, RAW_LOG, max_files_per_trigger)
