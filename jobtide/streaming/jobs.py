@@ -309,6 +309,17 @@ def stream_posting_fact(
 # Feed ingest -------------------------------------------------------------
 
 
+# Landed pages and the used-page register are split into this many buckets
+# by paging series, so a micro-batch reads back only the buckets of the
+# series it touched instead of every page landed so far.
+SERIES_BUCKETS = 64
+
+
+def series_bucket(fetch_id: str = "fetch_id"):
+    """The landed-store bucket of a paging series."""
+    return F.pmod(F.xxhash64(fetch_id), F.lit(SERIES_BUCKETS))
+
+
 def stream_ingest_pages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -319,6 +330,8 @@ def stream_ingest_pages(
     records of usable pages not used before. Pages, records, rejects and the
     used-page register are all written as partitions of the micro-batch, so
     a replayed batch overwrites its own output and nothing is appended twice.
+    The landed pages and the register are also partitioned by series bucket,
+    so the read-back of earlier pages prunes to the buckets the batch touched.
     """
     use_utc(spark)
     work = work_dir or fresh_dir(spark, "stream_ingest")
@@ -331,29 +344,40 @@ def stream_ingest_pages(
             df.withColumn("ingest_batch", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_batch")
+            .partitionBy("series_bucket", "ingest_batch")
             .parquet(path)
         )
 
+    def earlier(path: str, buckets: list[int], batch_id: int, inclusive: bool) -> DataFrame:
+        upto = F.col("ingest_batch") <= batch_id if inclusive else F.col("ingest_batch") < batch_id
+        return spark.read.parquet(path).where(F.col("series_bucket").isin(buckets) & upto)
+
     def handle(pages: DataFrame, batch_id: int) -> None:
+        pages = pages.withColumn("series_bucket", series_bucket()).persist()
+        # At most SERIES_BUCKETS values, so the list is bounded.
+        buckets = [r[0] for r in pages.select("series_bucket").distinct().collect()]
+        if not buckets:
+            pages.unpersist()
+            return
         overwrite_batch(pages, landed, batch_id)
-        so_far = spark.read.parquet(landed).where(F.col("ingest_batch") <= batch_id).drop("ingest_batch")
+        so_far = earlier(landed, buckets, batch_id, inclusive=True).drop("ingest_batch", "series_bucket")
         touched = pages.select("fetch_id").distinct()
         series = so_far.join(touched, "fetch_id", "left_semi")
         usable = feeds.select_fetched_pages(series, terms).join(
             F.broadcast(scheduled), ["source", "search_term"], "left_semi"
         )
         if path_exists(spark, used):
-            before = spark.read.parquet(used).where(F.col("ingest_batch") < batch_id).select("fetch_id", "page")
+            before = earlier(used, buckets, batch_id, inclusive=False).select("fetch_id", "page")
             usable = usable.join(before, ["fetch_id", "page"], "left_anti")
         usable = usable.persist()
-        overwrite_batch(usable.select("fetch_id", "page"), used, batch_id)
+        overwrite_batch(usable.select("fetch_id", "page").withColumn("series_bucket", series_bucket()), used, batch_id)
         records = feeds.explode_records(usable, keep_variant=True)
         accepted = normalize_all(records)
         batch_rows = run_batches(accepted).withColumn("ingest_batch", F.lit(batch_id))
         append_raw(batch_rows, raw_root, batch_col="ingest_batch")
         write_quarantine(rejected_records(records).withColumn("ingest_batch", F.lit(batch_id)), f"{work}/quarantine", "ingest_batch")
         usable.unpersist()
+        pages.unpersist()
 
     stream = stream_table(spark, data_dir, FEED_PAGES, max_files_per_trigger)
     run_to_end(_start(stream, f"{work}/checkpoint", handle, mode="append"))
@@ -361,7 +385,6 @@ def stream_ingest_pages(
         return spark.createDataFrame([], read_table(spark, data_dir, RAW_LOG).schema)
     return read_raw_log(spark, raw_root)
 
-
 __all__ = [
     "stream_daily_sighting_counts",
     "stream_quality_monitor",
