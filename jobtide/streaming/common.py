@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobtide.sources.store import VersionedTable
+from jobtide.sources.store import list_children
 from jobtide.sources.tables import table_path
 
 
@@ -28,34 +29,51 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 class KeyedResult:
     """A result table kept up to date from micro-batches of changed rows.
 
-    Micro-batch ``b`` merges its rows (replacing stored rows with the same
-    key) into the table as it stood before the batch and writes the result as
-    version ``b + 1``. A replayed batch therefore rewrites the same version
-    from the same input, and a reader always sees a whole committed table.
+    Micro-batch ``b`` writes only the rows it changed, as partition
+    ``b + 1`` of a change log, so each write grows with the batch rather
+    than with the table. The table is, per key, the row of the highest
+    partition; changed rows come from streaming aggregates, so a batch holds
+    one row per key. A replayed batch rewrites its own partition from the
+    same input (dynamic partition overwrite), so nothing is applied twice.
     """
 
+    VERSION = "__version"
+
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
-        self.table = VersionedTable(spark, root)
+        self.root = root.rstrip("/")
         self.keys = keys
 
+    def exists(self) -> bool:
+        """Whether any micro-batch has written rows yet."""
+        return any(n.startswith(self.VERSION + "=") for n in list_children(self.spark, self.root))
+
+    def _latest(self, log: DataFrame) -> DataFrame:
+        # The newest row per key is a grouped max of (version, row): partial
+        # aggregation before the shuffle, so a hot key never lands whole in
+        # one task. Null keys form their own group and are replaced too.
+        values = [c for c in log.columns if c not in self.keys and c != self.VERSION]
+        pick = F.max(F.struct(self.VERSION, *values)).alias("__row")
+        return log.groupBy(*self.keys).agg(pick).select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values])
+
     def before(self, batch_id: int) -> DataFrame | None:
         """The table as it stood before micro-batch ``batch_id`` (None if empty)."""
-        path = self.table.path_at_most(batch_id)
-        return self.spark.read.parquet(path) if path else None
+        if not self.exists():
+            return None
+        return self._latest(self.spark.read.parquet(self.root).where(F.col(self.VERSION) <= batch_id))
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        stored = self.before(batch_id)
-        if stored is not None:
-            kept = stored.join(changed.select(*self.keys).distinct(), self.keys, "left_anti")
-            merged = kept.unionByName(changed)
-        else:
-            merged = changed
-        self.table.write_version(merged, batch_id + 1)
+        (
+            changed.withColumn(self.VERSION, F.lit(batch_id + 1))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.VERSION)
+            .parquet(self.root)
+        )
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
-        if self.table.exists():
-            return self.table.read()
+        if self.exists():
+            return self._latest(spark.read.parquet(self.root))
         return spark.createDataFrame([], schema)
 
 

@@ -116,11 +116,11 @@ def stream_quality_monitor(
 
     rows = stream_table(spark, data_dir, RAW_LOG, max_files_per_trigger)
     run_to_end(_start(quality.raw_check_sums(rows, ["extraction_id"]), f"{work}/checkpoint", handle))
-    if not sums.table.exists():
+    if not sums.exists():
         return spark.createDataFrame(
             [], "extraction_id string, check_name string, column_name string, evaluated bigint, failed bigint, success boolean"
         )
-    return quality.raw_checks_from_sums(sums.table.read(), ["extraction_id"])
+    return quality.raw_checks_from_sums(sums.read(spark, None), ["extraction_id"])
 
 
 # First sightings ---------------------------------------------------------
