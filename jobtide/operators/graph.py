@@ -56,6 +56,33 @@ def connected_components(
     return labels
 
 
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """(node, component) for every node of a graph given as pairs (a, b) of node ids.
+
+    The component is its smallest node. Each round moves edges towards smaller
+    nodes: first all larger neighbours of a node are tied to its smallest one,
+    then the node and its smaller neighbours. Chains shorten by a factor per
+    round, so the rounds grow with the logarithm of the longest path, and the
+    number of edges never grows.
+    """
+    edges = pairs.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges = edges.distinct().checkpoint(eager=True)
+    mark = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == mark:
+            break
+        mark = state
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        edges = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        tied = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = tied.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint(eager=True)
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
 STEPS_PER_JOB = 16
 BROADCAST_ROWS = 100_000
 
