@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from jobtide.llm.word_tokens import WordTokens
 
@@ -166,7 +167,10 @@ class Codec:
 
 
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the token ids of each text as an array column; a null text counts as empty and has no ids."""
+    """Add the token ids of each text as an array column, in place of one of that name.
+
+    A null text counts as empty and has no ids.
+    """
 
     def run(batches):
         codec = Codec(model_file)
@@ -177,10 +181,9 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text", ids:
             column = pa.ListArray.from_arrays(pa.array(sizes), pa.array(values))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], column], names=[*batch.schema.names[:-1], ids])
 
-    spare = ids
-    plain = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != ids], F.coalesce(F.col(text).cast("string"), F.lit("")).alias(spare))
-    schema = plain.drop(spare).schema.add(ids, "array<int>")
-    return plain.mapInArrow(run, schema)
+    others = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != ids.lower()])
+    schema = StructType([*others.schema.fields, StructField(ids, ArrayType(IntegerType()))])
+    return docs.select(*others.columns, F.coalesce(F.col(text).cast("string"), F.lit("")).alias(ids)).mapInArrow(run, schema)
 
 
 def document_pieces(documents: DataFrame, model_file: str) -> DataFrame:
