@@ -46,22 +46,20 @@ def _ancestors(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     jumps: list[DataFrame] = []
     left = None
     while True:
-        jump = state.where(F.col("up").isNotNull()).select("tree", "node", "up")
+        # Messages that have reached their root take no further part, so one long tree costs only its own rows.
+        jump = state.where(F.col("up").isNotNull())
         count = jump.count()
         if count == 0:
             return jumps, state.select("tree", "node", "total", "depth")
         if count == left:
             raise ValueError("some messages answer each other in a circle")
         left = count
-        jumps.append(jump)
+        jumps.append(jump.select("tree", "node", "up"))
         above = state.select("tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("total").alias("t2"), F.col("depth").alias("d2"))
-        state = _checkpointed(
-            state.join(above, ["tree", "up"], "left").select(
-                "tree", "node", F.col("up2").alias("up"),
-                (F.col("total") + F.coalesce("t2", F.lit(0.0))).alias("total"),
-                (F.col("depth") + F.coalesce("d2", F.lit(0))).alias("depth"),
-            )
+        moved = jump.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("up2").alias("up"), (F.col("total") + F.col("t2")).alias("total"), (F.col("depth") + F.col("d2")).alias("depth")
         )
+        state = _checkpointed(state.where(F.col("up").isNull()).unionByName(moved))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
