@@ -107,14 +107,13 @@ class Codec:
         odd = starts[~alone[starts]]
         return np.append(at, odd), np.append(piece, np.full(len(odd), self.unknown)), np.append(size, whole[odd])
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word, given with its leading space."""
-        out: list[np.ndarray] = []
-        for a in range(0, len(words), 50_000):
-            out += self._encode_block([w.encode("utf-8", "replace") for w in words[a : a + 50_000]])
-        return out
-
-    def _encode_block(self, words: list[bytes]) -> list[np.ndarray]:
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, each given with its leading space, and the number of ids of each."""
+        blocks = [self._encode_block([w.encode("utf-8", "replace") for w in words[a : a + 50_000]]) for a in range(0, len(words), 50_000)]
+        ids, counts = (np.concatenate(c) for c in zip(*blocks, strict=True))
+        return ids, counts
+
+    def _encode_block(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         text = np.frombuffer(b"\xff".join(words) + b"\xff", np.uint8)
         ends = np.flatnonzero(text == SEPARATOR)
         firsts = np.append(0, ends[:-1] + 1)
@@ -144,7 +143,7 @@ class Codec:
             steps.append((word, here - length[here], last[here], length[here]))
             here = here - length[here]
         if not steps:
-            return [np.empty(0, np.int64)] * len(words)
+            return np.empty(0, np.int64), np.zeros(len(words), np.int64)
         word, start, ids, size = (np.concatenate(c) for c in zip(*steps, strict=True))
         order = np.argsort(start)
         word, start, ids, size = word[order], start[order], ids[order], size[order]
@@ -153,8 +152,7 @@ class Codec:
         byte_at = np.repeat(start, repeat) + np.arange(repeat.sum()) - first
         flat = np.repeat(ids, repeat)
         flat = np.where(flat == self.unknown, self.byte_ids[text[byte_at]], flat)
-        per_word = np.bincount(np.repeat(word, repeat), minlength=len(words))
-        return np.split(flat, np.cumsum(per_word)[:-1])
+        return flat, np.bincount(np.repeat(word, repeat), minlength=len(words))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; ``▁`` stands for a space in the model and so counts as one."""

@@ -7,6 +7,7 @@ gathered for every place where the piece stands.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -20,13 +21,13 @@ SLICE_CHARS = 4_000_000
 class WordTokens:
     """Encode texts by their words, remembering up to ``limit`` words between calls.
 
-    ``encode`` turns a list of distinct pieces into one array of ids each. A
-    text that matches ``odd`` may not be cut at every space; ``pieces`` cuts it
+    ``encode`` turns a list of distinct pieces into all their ids in a row and
+    the number of ids of each. A text that matches ``odd`` may not be cut at every space; ``pieces`` cuts it
     instead. ``first_space`` says that the first word counts as preceded by a space.
     """
 
     def __init__(
-        self, encode: Callable[[list[str]], list[np.ndarray]], kind: str, odd: str,
+        self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kind: str, odd: str,
         pieces: Callable[[str], list[str]], first_space: bool = False, limit: int = 600_000,
     ):
         self.encode, self.kind, self.odd, self.pieces = encode, np.dtype(kind), odd, pieces
@@ -42,10 +43,10 @@ class WordTokens:
         """Position of every piece in the store; new ones are encoded and added."""
         new = list(dict.fromkeys(p for p in pieces if p not in self.known))
         if new:
-            found = self.encode(new)
+            found, counts = self.encode(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.ids = np.concatenate([self.ids, *found]).astype(self.kind, copy=False)
-            self.counts = np.concatenate([self.counts, np.fromiter(map(len, found), np.int64, len(found))])
+            self.ids = np.concatenate([self.ids, found.astype(self.kind, copy=False)])
+            self.counts = np.concatenate([self.counts, counts])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def _gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,34 +91,34 @@ class WordTokens:
 
 
 # White space as the split pattern of byte-level tokenizers sees it.
-WHITE = "\\t-\\r \x85\xa0  -     　"
-# The parts that such a tokenizer merges bytes within.
-PART = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WHITE = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+TOGETHER = 2000  # words given to the tokenizer as one text
 
 
 def byte_level(tokenizer_json: str, kind: str) -> WordTokens:
     """Encoder with a byte-level tokenizer; equal to encoding whole texts with it."""
-    import regex
+    # Each Spark task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    model = Tokenizer.from_file(tokenizer_json).model
-    # The tokenizer writes printable bytes as themselves and the others from code point 256 on.
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in printable]
-    table = {b: 256 + i for i, b in enumerate(others)}
-    parts_of = regex.compile(PART).findall
-    parts: dict[str, list[int]] = {}
-
-    def ids_of(part: str) -> list[int]:
-        found = parts.get(part)
-        if found is None:
-            found = parts[part] = [t.id for t in model.tokenize(part.encode().decode("latin-1").translate(table))]
-        return found
-
-    def encode(pieces: list[str]) -> list[np.ndarray]:
-        if len(parts) > 600_000:
-            parts.clear()
-        return [np.array([i for part in parts_of(p) for i in ids_of(part)], kind) for p in pieces]
+    tokenizer = Tokenizer.from_file(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    # A byte-level tokenizer writes a space as this character.
+    opens_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces with a space before a word and no other are joined: ids that begin with a space part them again."""
+        alone = [i for i, p in enumerate(pieces) if p[:1] != " " or p.rfind(" ") or p[1:2].isspace() or len(p) == 1]
+        groups, at = [], 0
+        for i in [*alone, len(pieces)]:
+            groups += [(a, min(a + TOGETHER, i)) for a in range(at, i, TOGETHER)] + [(i, i + 1)] * (i < len(pieces))
+            at = i + 1
+        found = tokenizer.encode_batch_fast(["".join(pieces[a:b]) for a, b in groups], add_special_tokens=False)
+        ids, counts = [np.array(f.ids, kind) for f in found], np.zeros(len(pieces), np.int64)
+        for (a, b), own in zip(groups, ids, strict=True):
+            counts[a:b] = np.diff(np.flatnonzero(opens_word[own]), append=len(own)) if b - a > 1 else len(own)
+        return np.concatenate([np.empty(0, kind), *ids]), counts
 
     cut = re.compile(f"(?= [^{WHITE}])")
     return WordTokens(encode, kind, f" (?:[{WHITE}]|$)", cut.split)
