@@ -84,7 +84,6 @@ def components_of_pairs(pairs: DataFrame) -> DataFrame:
 
 
 STEPS_PER_JOB = 16
-BROADCAST_ROWS = 100_000
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 2000):
@@ -100,7 +99,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     spread mass is summed over the node list with a global window, whose size
     is the number of nodes. Steps are chained a few at a time into one job and
     checkpointed; iteration stops when one step changes the scores by less
-    than ``tol`` in total. Output: (node, score).
+    than ``tol`` in total, and a ValueError says that ``max_iter`` steps were
+    too few for that. Output: (node, score).
     """
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
@@ -116,10 +116,6 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         F.coalesce("__d", F.lit(True)).alias("dangling"),
     )
     table = moves.withColumn("dangling", F.lit(False)).unionByName(selves).persist()
-    # The table has one row per edge plus one per node; broadcast it only
-    # when it is proven small, otherwise let the planner shuffle both sides.
-    if table.count() <= BROADCAST_ROWS:
-        table = F.broadcast(table)
 
     def step(scores: DataFrame) -> DataFrame:
         contrib = scores.join(table, scores.node == table.src)
@@ -137,7 +133,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
 
     scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
     done = 0
-    while done < max_iter:
+    while True:
+        if done >= max_iter:
+            raise ValueError(f"scores still change after {done} steps")
         for _ in range(STEPS_PER_JOB):
             scores = step(scores.select("node", "score"))
             done += 1

@@ -42,8 +42,16 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = "job_key") -> DataFra
 
 def refresh_fact(raw: DataFrame, target: DataFrame, as_of: dt.date, now: dt.datetime) -> DataFrame:
     """One incremental run: the new fact from the raw log and the stored fact."""
-    batch = newer_than_watermark(build_fact(raw, as_of, now), target)
-    return upsert(target, batch).select(*FACT_COLUMNS)
+    return upsert(target, new_fact_rows(raw, target, as_of, now)).select(*FACT_COLUMNS)
+
+
+def new_fact_rows(raw: DataFrame, target: DataFrame, as_of: dt.date, now: dt.datetime) -> DataFrame:
+    """The fact rows a run loads: those sighted after the stored fact's watermark.
+
+    Older raw rows are left out before staging. The latest sighting of a
+    posting wins there, so they could only win where nothing newer exists.
+    """
+    return build_fact(newer_than_watermark(raw, target), as_of, now)
 
 
 def late_sightings(built: DataFrame, target: DataFrame) -> DataFrame:
@@ -72,7 +80,8 @@ def late_sightings(built: DataFrame, target: DataFrame) -> DataFrame:
 # than the stored fact's watermark. Two facts make every day computable at
 # once:
 #   * a raw row is visible to the days D in [extraction_date, date(posted) + 7],
-#     so each row is replicated only to the days that can stage it;
+#     but only its first visible day can load it: from then on the watermark is
+#     at least its own time. So each row takes part on that day alone;
 #   * the watermark after day D is the running maximum of the staged times of
 #     days <= D (an upsert never removes the newest stored row), a window over
 #     one row per day.
@@ -100,11 +109,7 @@ def replay_batches(
     rows = known_feed_rows(raw).where(F.col("extraction_date") <= date_lit(last_day))
     first_visible = F.greatest(F.col("extraction_date"), date_lit(first_day))
     last_visible = F.least(F.date_add(F.to_date("posted_date"), days), date_lit(last_day))
-    # At most lookback + 1 days per row unless a posting claims a date after
-    # its sighting; never past last_day.
-    per_day = rows.where(first_visible <= last_visible).withColumn(
-        DAY, F.explode(F.sequence(first_visible, last_visible))
-    )
+    per_day = rows.where(first_visible <= last_visible).withColumn(DAY, first_visible)
     loaded_at = F.to_timestamp_ntz(F.concat(F.col(DAY).cast("string"), F.lit(" 23:59:59")))
     staged = clean_sightings(per_day, loaded_at, keep=(DAY,))
     winners = keep_latest(staged, [DAY, "job_title", "company_name", "location_raw"])
@@ -119,8 +124,7 @@ def replay_batches(
         prior = F.greatest(F.coalesce(prior, ntz(start_watermark)), ntz(start_watermark))
     marks = per_day_max.select(DAY, prior.alias("wm_before"))
 
-    # One row per replayed day: bounded by the calendar span, safe to broadcast.
-    loaded = winners.join(F.broadcast(marks), DAY).where(
+    loaded = winners.join(marks, DAY).where(
         F.col("wm_before").isNull() | (F.col("extracted_at") > F.col("wm_before"))
     )
     return to_fact(enrich(loaded), F.col(DAY), keep=(DAY,))

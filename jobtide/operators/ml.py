@@ -23,9 +23,9 @@ LABEL = "salary_midpoint"
 MIN_TRAINING_ROWS = 50
 NUM_TREES = 100
 SEED = 42
-# Spark caps tree depth at 30; the features are few one-hot columns, so a
-# moderate depth already separates every feature combination that matters.
-MAX_DEPTH = 12
+# The deepest trees Spark grows. A split on a one-hot column parts one value
+# from the rest, so many locations need many levels.
+MAX_DEPTH = 30
 
 
 def feature_values(df: DataFrame) -> list:
@@ -72,6 +72,7 @@ def salary_pipeline(num_trees: int = NUM_TREES, seed: int = SEED, max_depth: int
         seed=seed,
         maxDepth=max_depth,
         maxBins=32,
+        maxMemoryInMB=1024,
         minInstancesPerNode=1,
         subsamplingRate=1.0,
         bootstrap=True,

@@ -19,7 +19,8 @@ def row_digest(cols: list[str]) -> Column:
     long description and payload text. NULL fields are omitted from the JSON
     under their fixed names, so NULL and '' stay distinct.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), exact), 256)
 
 
 def cleaned_identity(raw: DataFrame) -> DataFrame:

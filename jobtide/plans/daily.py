@@ -21,7 +21,7 @@ from jobtide.plans.feed_jobs import ingest_pages
 from jobtide.plans.settings import REPORT_DAY, REPORT_NOW, use_utc
 from jobtide.schemas import RAW_COLUMNS
 from jobtide.sources.sinks import append_raw, read_raw_log, write_quarantine
-from jobtide.sources.store import VersionedTable
+from jobtide.sources.store import VersionedTable, path_exists
 from jobtide.sources.tables import FACT, FEED_PAGES, PREDICTIONS, RAW_LOG, SEARCH_TERMS, fresh_dir, read_table, table_path
 
 WARNING_CHECKS = ("job_key_unique",)
@@ -35,13 +35,24 @@ def daily_refresh(
     now: dt.datetime = REPORT_NOW,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Run every step of the daily schedule; returns one report row per step."""
+    """Run every step of the daily schedule; returns one report row per step.
+
+    Runs that share a ``work_dir`` build on each other: a fetch day is loaded
+    by the first run that comes after it, and later runs leave it out.
+    """
     use_utc(spark)
     work = work_dir or fresh_dir(spark, "daily_run")
     report: list[tuple] = []
 
-    # 1. Ingest: landed pages -> a new raw batch appended to the run's raw log.
-    batch, rejects = ingest_pages(read_table(spark, data_dir, FEED_PAGES), read_table(spark, data_dir, SEARCH_TERMS))
+    # 1. Ingest: pages of the fetch days up to ``as_of`` that no earlier run has
+    #    loaded -> new raw batches appended to the run's raw log.
+    fetch_day = F.to_date("fetched_at")
+    pages = read_table(spark, data_dir, FEED_PAGES).where(fetch_day <= F.lit(as_of))
+    if path_exists(spark, f"{work}/raw_appended"):
+        loaded = read_raw_log(spark, f"{work}/raw_appended").agg(F.max("extraction_date")).first()[0]
+        if loaded is not None:
+            pages = pages.where(fetch_day > F.lit(loaded))
+    batch, rejects = ingest_pages(pages, read_table(spark, data_dir, SEARCH_TERMS))
     append_raw(batch, f"{work}/raw_appended")
     write_quarantine(rejects, f"{work}/quarantine")
     appended = read_raw_log(spark, f"{work}/raw_appended")
@@ -83,6 +94,8 @@ def daily_refresh(
     # 5. Model: only when no blocking check failed.
     if blocking:
         report.append(("predict", "skipped", 0, f"{blocking} failing checks"))
+    elif fact.where(F.col(ml.LABEL).isNull()).isEmpty():
+        report.append(("predict", "skipped", 0, "every posting has a salary"))
     else:
         scored = ml.predict_missing_salaries(
             fact, dt.datetime.combine(as_of, dt.time(7, 0)), keep=("extracted_at", "job_title")

@@ -68,7 +68,7 @@ def build_posting_fact_job(spark: SparkSession, data_dir: str, as_of=REPORT_DAY,
 
 def newer_than_watermark_job(spark: SparkSession, data_dir: str, as_of=REPORT_DAY, now=REPORT_NOW) -> DataFrame:
     """Built fact rows strictly newer than the stored fact's latest extraction."""
-    return inc.newer_than_watermark(build_fact(_raw(spark, data_dir), as_of, now), _fact(spark, data_dir))
+    return inc.new_fact_rows(_raw(spark, data_dir), _fact(spark, data_dir), as_of, now)
 
 
 def refresh_posting_fact_job(spark: SparkSession, data_dir: str, as_of=REPORT_DAY, now=REPORT_NOW) -> DataFrame:

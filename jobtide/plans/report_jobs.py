@@ -193,19 +193,23 @@ def approx_salary_quantiles_by_role(spark: SparkSession, data_dir: str, accuracy
     )
 
 
-def approx_daily_distinct_companies(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Postings and an HyperLogLog++ estimate of distinct companies per posting date.
+def company_sketches(fact: DataFrame) -> DataFrame:
+    """Per posting date: postings and a sketch of the distinct companies.
 
-    At a 1% relative standard deviation the 5% bound holds with a wide
-    margin; HLL sketches merge, so the bound also holds for unions of days.
+    Sketches of several days merge with ``hll_union_agg``. Their relative
+    standard deviation is under 1%, so a 5% bound holds with a wide margin.
     """
-    return (
-        _fact(spark, data_dir)
-        .groupBy("posted_date")
-        .agg(F.count(F.lit(1)).alias("postings"), F.approx_count_distinct("company_name", rsd).alias("approx_companies"))
+    return fact.groupBy("posted_date").agg(
+        F.count(F.lit(1)).alias("postings"), F.hll_sketch_agg("company_name", 14).alias("companies")
     )
 
 
+def approx_daily_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and an estimate of the distinct companies per posting date."""
+    days = company_sketches(_fact(spark, data_dir))
+    return days.select("posted_date", "postings", F.hll_sketch_estimate("companies").alias("approx_companies"))
+
+
 def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_pairs(_fact(spark, data_dir))
 

@@ -162,3 +162,19 @@ def test_model_learns_a_known_signal(spark):
     fact = spark.createDataFrame(rows, FACT_SCHEMA)
     (out,) = ml.holdout_error(fact, num_trees=20).collect()
     assert out["model_rmse"] < 0.2 * out["baseline_rmse"]
+
+
+def test_rows_a_microsecond_apart_are_no_repeats(spark):
+    from jobtide.operators.raw_analytics import row_digest
+
+    times = spark.sql("SELECT explode(array(TIMESTAMP_NTZ'2024-01-01 00:00:00.000001', TIMESTAMP_NTZ'2024-01-01 00:00:00.000002')) AS t")
+    assert times.select(row_digest(["t"])).distinct().count() == 2
+
+
+def test_company_sketches_of_two_days_merge(spark):
+    from jobtide.plans.report_jobs import company_sketches
+
+    fact = spark.range(9000).selectExpr("date_add(DATE'2024-01-01', int(id % 2)) AS posted_date", "concat('c', id % 4500 + if(id % 2 = 0, 0, 1500)) AS company_name")
+    union = company_sketches(fact).agg(F.hll_sketch_estimate(F.hll_union_agg("companies")).alias("n")).first()["n"]
+    exact = fact.select("company_name").distinct().count()
+    assert abs(union - exact) <= 0.05 * exact

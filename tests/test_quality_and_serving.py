@@ -144,3 +144,20 @@ def test_merge_prefers_the_latest_sighting_of_a_key(spark):
     )
     (row,) = ml.upsert_predictions(stored, batch).collect()
     assert row["predicted_salary"] == 5.0
+
+
+def test_daily_runs_build_on_each_other(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    fetched = spark.read.parquet(f"{data}/feed_pages.parquet").select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()
+    first, second = fetched[-2]["d"], fetched[-1]["d"]
+
+    def rows(day):
+        report = daily.daily_refresh(spark, data, day, dt.datetime.combine(day, dt.time(23)), work_dir=str(tmp_path))
+        ingested = next(r["rows"] for r in report.collect() if r["step"] == "ingest")
+        days = spark.read.parquet(f"{tmp_path}/raw_appended").groupBy("extraction_date").count().collect()
+        assert ingested == sum(r["count"] for r in days)
+        return {r["extraction_date"]: r["count"] for r in days}
+
+    once = rows(first)
+    assert rows(first) == once and max(once) <= first
+    assert {d: n for d, n in rows(second).items() if d <= first} == once
