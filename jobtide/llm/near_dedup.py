@@ -12,9 +12,10 @@ on at least ``MATCHES`` of the ``COORDINATES``, it also meets in the rarest
 ``COORDINATES - MATCHES + 1`` values of either document (the prefix), so more
 frequent ones are skipped.
 
-Lists of close copies are not expanded into all their pairs: each document is
-first compared with the best of the first members of its lists, and only
-documents that this leaves in different components are compared in pairs.
+Lists of close copies are not expanded into all their pairs. Every list names
+one member as its centre, and each document is compared with the centre that
+agrees with it best. After a few rounds with other centres, copies stand in one
+component, and only documents of different components are compared in pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ COORDINATES = 64
 # A pair at a similarity of 0.8 agrees on fewer coordinates with a probability of about 1 in 100,000.
 MATCHES = 36
 FACTORS = np.random.default_rng(64).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+ROUNDS = 3  # with other centres; more of them leave fewer pairs for the last step, and the result is the same
 SET_BYTES = 5  # of each shingle hash in the full sets that links are confirmed on
 
 
@@ -158,17 +160,24 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 4, percen
         full = full.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
         return _stored(spark, full.select("a", "b", "ha", "hb").mapInArrow(_confirm(percent), "a long, b long"), "links")
 
-    firsts = posts.groupBy("key").agg(F.min("lead").alias("a"))
-    stars = linked(posts.join(firsts, "key").where("lead <> a").select("a", F.col("lead").alias("b")).distinct(), best_only=True)
-    so_far = components_of_pairs(stars)
-    placed = posts.join(so_far.withColumnRenamed("node", "lead"), "lead", "left").select(
-        "key", "lead", F.coalesce("component", "lead").alias("component")
-    )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    placed = placed.join(mixed, "key", "left_semi")
-    other = placed.select("key", F.col("lead").alias("b"), F.col("component").alias("other"))
-    across = placed.join(other, "key").where("component < other").select(F.col("lead").alias("a"), "b").distinct()
-    links = stars.unionByName(linked(across, best_only=False))
+    def placed(component: DataFrame) -> DataFrame:
+        """Posts with their component, in lists that hold more than one component."""
+        named = posts.join(component.withColumnRenamed("node", "lead"), "lead", "left").select(
+            "key", "lead", F.coalesce("component", "lead").alias("component")
+        )
+        mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+        return named.join(mixed, "key", "left_semi")
+
+    lists, links = posts.withColumn("component", F.col("lead")), None
+    for turn in range(ROUNDS):
+        centre = lists.groupBy("key").agg(F.min_by(F.struct("lead", "component"), F.xxhash64("lead", "key", F.lit(turn))).alias("centre"))
+        pairs = lists.join(centre, "key").where("component <> centre.component").select(F.col("centre.lead").alias("a"), F.col("lead").alias("b"))
+        found = linked(pairs.distinct(), best_only=True)
+        links = found if links is None else links.unionByName(found)
+        lists = placed(components_of_pairs(links))
+    other = lists.select("key", F.col("lead").alias("b"), F.col("component").alias("other"))
+    across = lists.join(other, "key").where("component < other").select(F.col("lead").alias("a"), "b").distinct()
+    links = links.unionByName(linked(across, best_only=False))
     component = components_of_pairs(links).withColumnRenamed("node", "lead")
     named = classes.join(component, "lead", "left").select("n", "d1", "d2", F.coalesce("component", "lead").alias("component_id"))
     return signed.join(named, ["n", "d1", "d2"], "left").select(
