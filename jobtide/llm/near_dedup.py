@@ -33,7 +33,7 @@ COORDINATES = 64
 # A pair at a similarity of 0.8 agrees on fewer coordinates with a probability of about 1 in 100,000.
 MATCHES = 36
 FACTORS = np.random.default_rng(64).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-ROUNDS = 3  # with other centres; more of them leave fewer pairs for the last step, and the result is the same
+ROUNDS = 2  # with other centres; more of them leave fewer pairs for the last step, and the result is the same
 SET_BYTES = 5  # of each shingle hash in the full sets that links are confirmed on
 
 
