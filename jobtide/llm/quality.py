@@ -147,7 +147,9 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, text: st
     prefix = "_q_"
     while any(c.lower().startswith(prefix) for c in docs.columns):
         prefix = "_" + prefix
-    return measures(docs, text, prefix).where(F.size(failed_rules(rules, prefix)) == 0).select(*docs.columns)
+    # As a generated column the verdict is computed once; a plain filter would be moved below the measures and repeat them all.
+    good = F.explode(F.array(F.size(failed_rules(rules, prefix)) == 0)).alias(prefix + "good")
+    return measures(docs, text, prefix).select(*[F.col(f"`{c}`") for c in docs.columns], good).where(F.col(prefix + "good")).drop(prefix + "good")
 
 
 def document_quality(documents: DataFrame) -> DataFrame:
