@@ -13,16 +13,19 @@ on at least ``MATCHES`` of the ``COORDINATES``, it also meets in the rarest
 frequent ones are skipped.
 
 Lists of close copies are not expanded into all their pairs. Every list names
-one member as its centre, and each document is compared with the centre that
-agrees with it best. After a few rounds with other centres, copies stand in one
-component, and only documents of different components are compared in pairs.
+a typical member as its centre, and each document is compared with the centre
+that agrees with it best. After two rounds with different centres, most copies
+stand in one component. Documents of different components are then compared in
+pairs where their list is short. In a long list, documents that are too far from
+its centres can only be similar if they share shingles that the centres lack, so
+they meet under those few shingles instead.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm.word_hashes import hash_words, mix, shingles, text_slices
@@ -34,6 +37,8 @@ COORDINATES = 64
 MATCHES = 36
 FACTORS = np.random.default_rng(64).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 ROUNDS = 2  # with other centres; more of them leave fewer pairs for the last step, and the result is the same
+CENTRES = 3  # of a long list, whose shingles together are what its documents are expected to share
+SHORT = 16  # documents in a list that is compared in pairs at once
 SET_BYTES = 5  # of each shingle hash in the full sets that links are confirmed on
 
 
@@ -121,6 +126,24 @@ def _agreeing(batches):
             yield out.filter(pa.array(n >= MATCHES))
 
 
+def _differences(batches):
+    """Task: (list, id, component, set size, set, sets of the centres) -> the first four, and the hashes that no centre has."""
+    for batch in batches:
+        others = []
+        for own, centres in zip(batch.column(4), batch.column(5), strict=True):
+            own = _unpacked(own.as_py())
+            others.append(own[~np.isin(own, np.concatenate([_unpacked(c) for c in centres.as_py()]))].view(np.int64))
+        ends = np.cumsum([0, *map(len, others)]).astype(np.int32)
+        column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *others])))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], column], names=["hub", "lead", "component", "n", "others"])
+
+
+def _centre(turn: int) -> Column:
+    """The member of a list whose values most documents share, each turn preferably from another part of the members."""
+    part = F.pmod(F.xxhash64("lead"), F.lit(CENTRES)) == turn
+    return F.max_by(F.struct("lead", "component"), F.struct(part, "weight", "lead"))
+
+
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.parquet(path)
@@ -163,20 +186,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 4, percen
     def placed(component: DataFrame) -> DataFrame:
         """Posts with their component, in lists that hold more than one component."""
         named = posts.join(component.withColumnRenamed("node", "lead"), "lead", "left").select(
-            "key", "lead", F.coalesce("component", "lead").alias("component")
+            "key", "lead", "weight", F.coalesce("component", "lead").alias("component")
         )
         mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
         return named.join(mixed, "key", "left_semi")
 
     lists, links = posts.withColumn("component", F.col("lead")), None
     for turn in range(ROUNDS):
-        centre = lists.groupBy("key").agg(F.min_by(F.struct("lead", "component"), F.xxhash64("lead", "key", F.lit(turn))).alias("centre"))
+        centre = lists.groupBy("key").agg(_centre(turn).alias("centre"))
         pairs = lists.join(centre, "key").where("component <> centre.component").select(F.col("centre.lead").alias("a"), F.col("lead").alias("b"))
         found = linked(pairs.distinct(), best_only=True)
         links = found if links is None else links.unionByName(found)
         lists = placed(components_of_pairs(links))
-    other = lists.select("key", F.col("lead").alias("b"), F.col("component").alias("other"))
-    across = lists.join(other, "key").where("component < other").select(F.col("lead").alias("a"), "b").distinct()
+    across = _stored(spark, _pairs_across(spark, lists, sets, percent), "pairs-across")
     links = links.unionByName(linked(across, best_only=False))
     component = components_of_pairs(links).withColumnRenamed("node", "lead")
     named = classes.join(component, "lead", "left").select("n", "d1", "d2", F.coalesce("component", "lead").alias("component_id"))
@@ -185,14 +207,50 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 4, percen
     )
 
 
+def _pairs_across(spark: SparkSession, lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): documents of different components that share a list and may be similar enough."""
+    lists = lists.join(lists.groupBy("key").agg(F.count("*").alias("size"), *[_centre(k)["lead"].alias(f"c{k}") for k in range(CENTRES)]), "key")
+    lists = _stored(spark, lists, "mixed-lists")
+    short = lists.where(F.col("size") <= SHORT).select("key", "lead", "component")
+    near = short.alias("x").join(short.alias("y"), "key").where("x.component < y.component")
+
+    centres = [f"c{k}" for k in range(CENTRES)]
+    members = lists.where(F.col("size") > SHORT).select(F.xxhash64(*centres).alias("hub"), *centres, "lead", "component").distinct()
+    hubs = members.select("hub", F.explode(F.array_distinct(F.array(*centres))).alias("id")).distinct()
+    hubs = hubs.join(sets, "id").groupBy("hub").agg(F.collect_list("hashes").alias("centres"))
+    full = members.join(sets.withColumnRenamed("id", "lead"), "lead").join(hubs, "hub").select("hub", "lead", "component", "n", "hashes", "centres")
+    apart = full.mapInArrow(_differences, "hub long, lead long, component long, n long, others array<long>")
+    apart = _stored(spark, apart.withColumn("inside", F.col("n") - F.size("others")), "set-differences")
+
+    # Two sets share at most what the smaller one has inside the centres, and what both have outside.
+    def enough(shared: Column) -> Column:
+        both = F.least("x.inside", "y.inside") + shared
+        return 100 * both >= percent * (F.col("x.n") + F.col("y.n") - both)
+
+    member = F.struct("lead", "n", "inside")
+    other = apart.select("hub", "component", member.alias("m"), F.explode("others").alias("hash"))
+    met = other.alias("l").join(other.alias("r"), ["hub", "hash"]).where("l.component < r.component")
+    met = met.groupBy("hub", F.col("l.m").alias("x"), F.col("r.m").alias("y")).agg(F.count("*").alias("shared")).where(enough(F.col("shared")))
+    # Without a common shingle outside, both must lie mostly inside; these are shortened copies.
+    within = apart.where(100 * F.col("inside") >= percent * F.col("n")).select("hub", "component", member.alias("m"))
+    within = within.alias("l").join(within.alias("r"), "hub").where("l.component < r.component").select(F.col("l.m").alias("x"), F.col("r.m").alias("y"))
+    pair = [F.col("x.lead").alias("a"), F.col("y.lead").alias("b")]
+    return near.select(*pair).unionByName(met.select(*pair)).unionByName(within.where(enough(F.lit(0))).select(*pair)).distinct()
+
+
 def _prefix_posts(classes: DataFrame) -> DataFrame:
-    """(key, lead): every class posted under the rarest of its shared coordinate-value pairs."""
+    """(key, lead, weight): every class posted under the rarest of its shared coordinate-value pairs.
+
+    ``weight`` counts how often the class's values are shared in all.
+    """
     keys = F.array(*[F.xxhash64(F.substring("signature", 4 * k + 1, 4), F.lit(k)) for k in range(COORDINATES)])
     posts = classes.select("lead", F.explode(keys).alias("key"))
     shared = posts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     ranked = posts.join(shared, "key").groupBy("lead").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
     prefix = F.size("keys") - MATCHES + 1  # values nobody shares are the rarest and use up the rest of the prefix
-    return ranked.where(F.size("keys") >= MATCHES).select("lead", F.explode(F.slice("keys", F.lit(1), prefix)).alias("post")).select("post.key", "lead")
+    return ranked.where(F.size("keys") >= MATCHES).select(
+        "lead", F.aggregate("keys", F.lit(0).cast("long"), lambda a, k: a + k["n"]).alias("weight"), F.explode(F.slice("keys", F.lit(1), prefix)).alias("post")
+    ).select("post.key", "lead", "weight")
 
 
 def document_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
