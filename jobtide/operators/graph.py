@@ -1,9 +1,9 @@
 """Graph computations as iterated DataFrame joins: connected components and PageRank.
 
 Both iterate until a fixed point. Each iteration is a join and a grouped
-aggregate; every few iterations the state is checkpointed to the shared
-checkpoint folder, which cuts the lineage and lets a lost executor recompute
-only from the last cut.
+aggregate; the state is checkpointed to the shared checkpoint folder as it
+goes, which cuts the lineage and lets a lost executor recompute only from the
+last cut.
 """
 
 from __future__ import annotations
@@ -11,15 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
-
-
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    """Checkpoint every few iterations (reliable, to the checkpoint folder)."""
-    if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-        return df.checkpoint(eager=True)
-    return df.persist()
-
 
 def connected_components(
     memberships: DataFrame, node: str = "node", group: str = "link", nodes: DataFrame | None = None
@@ -27,33 +18,17 @@ def connected_components(
     """Component label (smallest node id) of every node of a bipartite graph.
 
     ``memberships`` holds (node, link) pairs: nodes sharing a link are
-    connected. No pairs of nodes are materialised: labels flow node -> link
-    -> node as grouped minima, which run with partial aggregation, so a link
-    shared by a third of all nodes is reduced map-side. Iterates until no
-    label changes (at most the graph's diameter). ``nodes`` (one column
-    ``node``) adds nodes that have no link; each is its own component.
+    connected. Each node is tied to the smallest node of its links, so a link
+    shared by a third of all nodes gives no more rows than it has nodes, and
+    long chains take few rounds. ``nodes`` (one column ``node``) adds nodes
+    that have no link; each is its own component.
     Output: (node, component).
     """
-    edges = memberships.select(F.col(node).alias("node"), F.col(group).alias("link")).distinct().persist()
+    edges = memberships.select(F.col(node).alias("node"), F.col(group).alias("link"))
+    least = edges.groupBy("link").agg(F.min("node").alias("b"))
+    components = components_of_pairs(edges.join(least, "link").select(F.col("node").alias("a"), "b"))
     all_nodes = edges.select("node") if nodes is None else nodes.select("node").unionByName(edges.select("node"))
-    labels = all_nodes.distinct().withColumn("component", F.col("node")).persist()
-    i = 0
-    while True:
-        link_min = edges.join(labels, "node").groupBy("link").agg(F.min("component").alias("link_label"))
-        proposed = edges.join(link_min, "link").groupBy("node").agg(F.min("link_label").alias("proposed"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("component"), F.coalesce("proposed", F.col("component"))).alias("component")
-        )
-        updated = _cut(updated, i)
-        old = labels.select("node", F.col("component").alias("__old"))
-        changed = updated.join(old, "node").where(F.col("component") != F.col("__old")).limit(1).count()
-        labels.unpersist()
-        labels = updated
-        i += 1
-        if changed == 0:
-            break
-    edges.unpersist()
-    return labels
+    return all_nodes.distinct().join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def components_of_pairs(pairs: DataFrame) -> DataFrame:

@@ -169,7 +169,7 @@ def posting_churn_daily(raw: DataFrame) -> DataFrame:
         }
     )
     # One row per run date: bounded by the number of runs.
-    marked = marked.join(F.broadcast(next_date), "extraction_date")
+    marked = marked.join(next_date, "extraction_date")
     active = marked.groupBy("extraction_date").agg(
         F.count(F.lit(1)).alias("active_postings"), F.count_if("is_new").alias("new_postings")
     )

@@ -364,7 +364,7 @@ def stream_ingest_pages(
         touched = pages.select("fetch_id").distinct()
         series = so_far.join(touched, "fetch_id", "left_semi")
         usable = feeds.select_fetched_pages(series, terms).join(
-            F.broadcast(scheduled), ["source", "search_term"], "left_semi"
+            scheduled, ["source", "search_term"], "left_semi"
         )
         if path_exists(spark, used):
             before = earlier(used, buckets, batch_id, inclusive=False).select("fetch_id", "page")
