@@ -1,11 +1,12 @@
-"""Remove passages that an earlier document already holds.
-
-Texts are cut into units: lines, and sentences within them, since a copied
-passage may begin in the middle of a line. A unit is compared by the hash of
-its words, without regard to case and white space. All units with the same
-hash form one group over the whole table; its first occurrence stays and the
-others are removed where enough of them stand in a row. What was removed is
-returned as positions in the original text.
+"""Remove lines and passages that an earlier document already holds.
+
+Texts are cut into lines, and into the sentences within them, since a copied
+passage may begin in the middle of a line. Both are compared by the hash of
+their words, without regard to case and white space. All with the same hash
+form one group over the whole table; its first occurrence stays. Of the others,
+whole lines are removed, and sentences inside lines that otherwise differ where
+enough copied words stand in a row. What was removed is returned as positions
+in the original text.
 """
 
 from __future__ import annotations
@@ -15,78 +16,88 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm.word_hashes import STEP, hash_words, mix, text_slices
+from jobtide.llm.word_hashes import hash_words, run_hashes, text_slices
 from jobtide.sources.tables import fresh_dir
 
-UNIT_WORDS = 4  # shorter units are common by chance; they follow their neighbours
-RUN_WORDS = 20  # copied words in a row that make a passage
+UNIT_WORDS = 4  # shorter lines and sentences are common by chance; the sentences follow their neighbours
+RUN_WORDS = 20  # copied words in a row that make a passage within lines
 
 
-def _units(texts: pa.Array):
-    """Units of all texts in a row: text, place in its text, hash, words, first and last byte."""
+def _words(texts: pa.Array):
+    """Words of all texts in a row: text, hash, first and last byte, and which of them begin a sentence and a line."""
     words, counts, start, stop = hash_words(texts)
     text = np.repeat(np.arange(len(counts)), counts)
-    if not len(words):
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) + (np.empty(0, np.int64),) * 3
-    raw = b"".join(texts.cast(pa.large_binary()).to_pylist())
-    data = np.frombuffer(raw, np.uint8)
-    base = np.concatenate([[0], np.cumsum([len(t) for t in texts.cast(pa.large_binary()).to_pylist()])])[text]
-    ends_sentence = np.isin(data[base + stop - 1], np.frombuffer(b".!?", np.uint8))
-    lines = np.concatenate([[0], np.cumsum(data == 0x0A)])
-    new = np.ones(len(words), bool)
-    new[1:] = ends_sentence[:-1] | (lines[(base + start)[1:]] > lines[(base + stop)[:-1]]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new)
-    n = np.diff(np.append(first, len(words)))
-    place = np.arange(len(words)) - np.repeat(first, n)
-    powers = np.cumprod(np.append(np.uint64(1), np.full(int(n.max()) - 1, STEP, np.uint64)), dtype=np.uint64)
-    hashes = mix(np.add.reduceat(words * powers[place], first) + n.astype(np.uint64))
-    unit_text = text[first]
-    in_text = np.arange(len(first)) - np.searchsorted(unit_text, unit_text)
-    return unit_text, in_text, hashes, n, start[first], stop[first + n - 1]
+    sentence, line = np.ones((2, len(words)), bool)
+    if len(words):
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        base = np.concatenate([[0], np.cumsum([len(t) for t in raw])])[text]
+        ends_sentence = np.isin(data[base + stop - 1], np.frombuffer(b".!?", np.uint8))
+        lines = np.concatenate([[0], np.cumsum(data == 0x0A)])
+        line[1:] = (lines[(base + start)[1:]] > lines[(base + stop)[:-1]]) | (text[1:] != text[:-1])
+        sentence[1:] = ends_sentence[:-1] | line[1:]
+    return text, words, start, stop, sentence, line
+
+
+def _parts(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of words of the parts that begin at the marked words."""
+    first = np.flatnonzero(begins)
+    return first, np.diff(np.append(first, len(begins)))
 
 
 def _hashed(batches):
-    """Task: (id, text) -> id, unit, hash, for all units long enough to compare."""
+    """Task: (id, text) -> id, first word, number of words, hash, for all lines and sentences long enough to compare."""
     for batch in batches:
         for a, b in text_slices(batch.column(1)):
-            text, place, hashes, n, _, _ = _units(batch.column(1)[a:b])
-            long = n >= UNIT_WORDS
-            ids = batch.column(0)[a:b].take(pa.array(text[long]))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(place[long].astype(np.int32)), pa.array(hashes[long].view(np.int64))], names=["id", "unit", "hash"])
-
-
-def _spans(copied: set[int], n: np.ndarray, start: np.ndarray, stop: np.ndarray) -> list[tuple[int, int]]:
-    """Byte ranges of the runs of copied units that are long enough; short units count with their neighbours."""
-    out, run, size = [], [], 0
-    for u in range(len(n) + 1):
-        if u < len(n) and (u in copied or (run and n[u] < UNIT_WORDS)):
-            run.append(u)
-            size += int(n[u]) if u in copied else 0
-            continue
-        while run and run[-1] not in copied:
-            run.pop()
-        if size >= RUN_WORDS:
-            out.append((int(start[run[0]]), int(stop[run[-1]])))
-        run, size = [], 0
-    return out
+            text, words, _, _, sentence, line = _words(batch.column(1)[a:b])
+            sentences, lines = _parts(sentence), _parts(line)
+            several = np.diff(np.append(np.searchsorted(sentences[0], lines[0]), len(sentences[0]))) > 1
+            first, n = (np.concatenate([s, x[several]]) for s, x in zip(sentences, lines, strict=True))
+            first, n = first[n >= UNIT_WORDS], n[n >= UNIT_WORDS]
+            ids = batch.column(0)[a:b].take(pa.array(text[first]))
+            at = first - np.searchsorted(text, text[first])
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(run_hashes(words, first, n).view(np.int64))],
+                names=["id", "at", "n", "hash"],
+            )
+
+
+def _runs(marked: np.ndarray) -> np.ndarray:
+    """First and last word (exclusive) of every run of marked words."""
+    return np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]]).astype(np.int8))).reshape(-1, 2)
+
+
+def _removed(copied: np.ndarray, sentence: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Runs of words to remove: copied lines, and passages with enough copied words; short sentences go with their neighbours."""
+    first, n = _parts(line)
+    gone = np.repeat(np.logical_and.reduceat(copied, first) & (n >= UNIT_WORDS), n)
+    _, n = _parts(sentence)
+    for a, b in _runs(copied | np.repeat(n < UNIT_WORDS, n)):
+        own = np.flatnonzero(copied[a:b])
+        if len(own) >= RUN_WORDS:
+            gone[a + own[0] : a + own[-1] + 1] = True
+    return _runs(gone)
 
 
 def _cut(batches):
-    """Task: (id, text, copied units) -> id, text without copied passages, what was removed."""
+    """Task: (id, text, copied parts) -> id, text without copied lines and passages, what was removed."""
     for batch in batches:
         ids, texts, removed = batch.column(0), [], []
-        copies = batch.column(2).to_pylist()
+        copies = batch.column(2)
         for row, text in enumerate(batch.column(1)):
             text, spans = text.as_py(), []
-            if copies[row]:
-                _, _, _, n, start, stop = _units(pa.array([text], pa.string()))
-                raw, kept, at = text.encode(), [], 0
+            if copies[row].is_valid:
+                _, words, start, stop, sentence, line = _words(pa.array([text], pa.string()))
+                at, n = (copies[row].values.field(k).to_numpy() for k in ("at", "n"))
+                edges = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + n, minlength=len(words) + 1)
+                raw, kept, done = text.encode(), [], 0
                 chars = np.concatenate([[0], np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)])
-                for a, b in _spans(set(copies[row]), n, start, stop):
+                for first, last in _removed(np.cumsum(edges)[:-1] > 0, sentence, line):
+                    a, b = int(start[first]), int(stop[last - 1])
                     spans.append({"start": int(chars[a]), "stop": int(chars[b])})
-                    kept.append(raw[at:a])
-                    at = b
-                text = b"".join([*kept, raw[at:]]).decode()
+                    kept.append(raw[done:a])
+                    done = b
+                text = b"".join([*kept, raw[done:]]).decode()
             texts.append(text)
             removed.append(spans)
         yield pa.RecordBatch.from_arrays(
@@ -96,23 +107,25 @@ def _cut(batches):
 
 
 def remove_copied_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` (id, text) as (id, text, removed): texts without copied passages.
+    """``docs`` (id, text) as (id, text, removed): texts without copied lines and passages.
 
-    ``removed`` lists the positions (code points, end exclusive) of what was
+    A line of ``UNIT_WORDS`` or more words is removed if all of it stands
+    earlier; within other lines, copied sentences are removed where they add up
+    to ``RUN_WORDS`` words in a row. ``removed`` lists the positions (code points, end exclusive) of what was
     taken out of the original text. The occurrence with the smallest id, then
     the first in its text, stays. A null text counts as empty. ``id`` must be
     unique and not null.
     """
     texts = docs.select(F.col("id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     path = fresh_dir(spark, "text-units")
-    texts.mapInArrow(_hashed, "id long, unit int, hash long").write.parquet(path)
+    texts.mapInArrow(_hashed, "id long, at int, n int, hash long").write.parquet(path)
     units = spark.read.parquet(path)
     firsts = (
-        units.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "unit")).alias("first")).where("n > 1").select("hash", "first")
+        units.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("id", "at")).alias("first")).where("times > 1").select("hash", "first")
     )
     copies = (
-        units.join(firsts, "hash").where(F.struct("id", "unit") != F.col("first"))
-        .groupBy("id").agg(F.collect_list("unit").alias("copied"))
+        units.join(firsts, "hash").where(F.struct("id", "at") != F.col("first"))
+        .groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("copied"))
     )
     return texts.join(copies, "id", "left").select("id", "text", "copied").mapInArrow(
         _cut, "id long, text string, removed array<struct<start:long,stop:long>>"

@@ -72,6 +72,14 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return hashes, counts, start - base, stop - base
 
 
+def run_hashes(words: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of ``n`` words from ``first`` on; equal words in a row give equal hashes wherever they stand."""
+    size = 1 << len(words).bit_length()
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _powers(int(STEP), size)[: len(words)], dtype=np.uint64, out=sums[1:])
+    return mix((sums[first + n] - sums[first]) * _powers(int(STEP_BACK), size)[first] + n.astype(np.uint64))
+
+
 def shingles(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` words within a text, and their number per text.
 

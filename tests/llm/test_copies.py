@@ -96,13 +96,25 @@ def test_copied_passages_are_cut(spark):
         for s in row["removed"]:
             kept, at = kept + whole[i][at : s["start"]], s["stop"]
         assert row["text"] == kept + whole[i][at:]
-    assert {i for i, row in out.items() if not row["removed"]} == {1, 4, 5, 6, 7, 8}
+    assert {i for i, row in out.items() if not row["removed"]} == {1, 4, 5, 6, 7}
+    assert out[8]["text"] == "\n\U0001f600"
     assert out[2]["text"].split() == (own[1] + ".\n" + own[2]).split()
     assert out[3]["text"].split() == []
     assert len(out[9]["text"].split()) <= 1 + 14 + 3  # the sentence that the sign stands in is new, and a short last one stays
     assert passage_dedup.remove_copied_passages(spark, spark.createDataFrame([], "id long, text string")).count() == 0
 
 
+def test_short_copied_lines_are_cut(spark):
+    line, pair = "Read more on our page.", "Sign up. It is free."
+    texts = [
+        (1, f"a1 a2 a3 a4 a5\n{line}\n{pair}\nThe end."), (2, f"b1 b2 b3 b4 b5\n{line.upper()}\nb6 b7 b8 b9\n{pair}\nThe end."),
+        (3, f"{line} c1 c2 c3 c4 c5"), (4, f"{line}\n{line}"), (5, f"{pair} d1 d2 d3 d4"),
+    ]
+    out = passage_dedup.remove_copied_passages(spark, spark.createDataFrame(texts, "id long, text string").repartition(3)).collect()
+    want = dict(texts) | {2: "b1 b2 b3 b4 b5\n\nb6 b7 b8 b9\n\nThe end.", 4: ""}
+    assert {r["id"]: r["text"] for r in out} == want
+
+
 def _bm25(index, words):
     """Plain score of every item: the sum of its terms' scores."""
     own = np.searchsorted(index.terms, np.intersect1d(index.terms, words))
