@@ -1,12 +1,16 @@
 """Remove lines and passages that an earlier document already holds.
 
-Texts are cut into lines, and into the sentences within them, since a copied
-passage may begin in the middle of a line. Both are compared by the hash of
-their words, without regard to case and white space. All with the same hash
-form one group over the whole table; its first occurrence stays. Of the others,
-whole lines are removed, and sentences inside lines that otherwise differ where
-enough copied words stand in a row. What was removed is returned as positions
-in the original text.
+Texts are cut into lines, and into the sentences within them. A copied passage
+may also begin and end inside a sentence, so runs of ``RUN_WORDS`` words are
+taken too, at places that the words themselves decide: of every ``NEAR`` runs
+that begin one word after another, the one with the least hash. Copies thus
+share runs wherever they stand.
+
+All parts are compared by the hash of their words, without regard to case and
+white space. Those with the same hash form one group over the whole table; its
+first occurrence stays. Of the others, whole lines and runs are removed, and
+sentences inside lines that otherwise differ where enough copied words stand in
+a row. What was removed is returned as positions in the original text.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from jobtide.sources.tables import fresh_dir
 
 UNIT_WORDS = 4  # shorter lines and sentences are common by chance; the sentences follow their neighbours
 RUN_WORDS = 20  # copied words in a row that make a passage within lines
+NEAR = 8  # of so many runs of words in a row, one is compared at least
 
 
 def _words(texts: pa.Array):
@@ -45,15 +50,37 @@ def _parts(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(begins)))
 
 
+def _chosen_runs(text: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """First words of the runs to compare. The choice depends on the words of the same text only."""
+    first = np.arange(max(len(words) - RUN_WORDS + 1, 0))
+    first = first[text[first] == text[first + RUN_WORDS - 1]]
+    if not len(first):
+        return first
+    # Runs over two texts never win; there are more of them between two texts than NEAR.
+    hashes = np.full(len(words) + 2 * NEAR, 2**64 - 1, np.uint64)
+    hashes[first + NEAR] = run_hashes(words, first, np.full(len(first), RUN_WORDS))
+    least = np.arange(len(hashes) - NEAR + 1)
+    best = hashes[least]
+    for k in range(1, NEAR):
+        other = hashes[k : k + len(best)]
+        least = np.where(other < best, np.arange(k, k + len(best)), least)
+        best = np.minimum(best, other)
+    chosen = np.zeros(len(hashes), bool)
+    chosen[least[best < 2**64 - 1]] = True
+    return np.flatnonzero(chosen) - NEAR
+
+
 def _hashed(batches):
-    """Task: (id, text) -> id, first word, number of words, hash, for all lines and sentences long enough to compare."""
+    """Task: (id, text) -> id, first word, number of words, hash, for all parts that are compared."""
     for batch in batches:
         for a, b in text_slices(batch.column(1)):
             text, words, _, _, sentence, line = _words(batch.column(1)[a:b])
             sentences, lines = _parts(sentence), _parts(line)
             several = np.diff(np.append(np.searchsorted(sentences[0], lines[0]), len(sentences[0]))) > 1
             first, n = (np.concatenate([s, x[several]]) for s, x in zip(sentences, lines, strict=True))
-            first, n = first[n >= UNIT_WORDS], n[n >= UNIT_WORDS]
+            runs = _chosen_runs(text, words)
+            first = np.concatenate([first[n >= UNIT_WORDS], runs])
+            n = np.concatenate([n[n >= UNIT_WORDS], np.full(len(runs), RUN_WORDS)])
             ids = batch.column(0)[a:b].take(pa.array(text[first]))
             at = first - np.searchsorted(text, text[first])
             yield pa.RecordBatch.from_arrays(
@@ -111,7 +138,9 @@ def remove_copied_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     A line of ``UNIT_WORDS`` or more words is removed if all of it stands
     earlier; within other lines, copied sentences are removed where they add up
-    to ``RUN_WORDS`` words in a row. ``removed`` lists the positions (code points, end exclusive) of what was
+    to ``RUN_WORDS`` words in a row. Of a copied passage of ``RUN_WORDS + NEAR - 1``
+    or more words that begins or ends inside a sentence, fewer than ``NEAR`` words
+    stay at either end. ``removed`` lists the positions (code points, end exclusive) of what was
     taken out of the original text. The occurrence with the smallest id, then
     the first in its text, stays. A null text counts as empty. ``id`` must be
     unique and not null.
@@ -119,13 +148,17 @@ def remove_copied_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     path = fresh_dir(spark, "text-units")
     texts.mapInArrow(_hashed, "id long, at int, n int, hash long").write.parquet(path)
-    units = spark.read.parquet(path)
+    # Dealt out once for both uses; that needs the same columns and filters in each.
+    units = spark.read.parquet(path).where("id is not null and hash is not null").repartition("hash")
     firsts = (
-        units.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("id", "at")).alias("first")).where("times > 1").select("hash", "first")
+        units.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("id", "at", "n")).alias("first")).where("times > 1").select("hash", "first")
     )
+    # A part that overlaps the first occurrence is a copy only from that one's end on.
+    end = F.col("at") + F.col("n")
+    at = F.when(F.col("id") == F.col("first.id"), F.greatest("at", F.col("first.at") + F.col("first.n"))).otherwise(F.col("at"))
     copies = (
-        units.join(firsts, "hash").where(F.struct("id", "at") != F.col("first"))
-        .groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("copied"))
+        units.join(firsts, "hash").where(F.struct("id", "at", "n") != F.col("first"))
+        .groupBy("id").agg(F.collect_list(F.struct(at.alias("at"), (end - at).alias("n"))).alias("copied"))
     )
     return texts.join(copies, "id", "left").select("id", "text", "copied").mapInArrow(
         _cut, "id long, text string, removed array<struct<start:long,stop:long>>"

@@ -115,6 +115,25 @@ def test_short_copied_lines_are_cut(spark):
     assert {r["id"]: r["text"] for r in out} == want
 
 
+def test_passages_copied_from_inside_sentences_are_cut(spark):
+    r = random.Random(9)
+    source = [f"w{r.randrange(4000)}" for _ in range(2000)]  # one sentence
+    texts, ends = [(0, " ".join(source))], {}
+    for i in range(1, 60):
+        n = r.randint(27, 120)
+        at = r.randrange(len(source) - n)
+        own = [[f"n{i}x{k}y{j}" for j in range(r.randint(1, 40))] for k in range(2)]
+        texts.append((i, " ".join(own[0] + source[at : at + n] + own[1])))
+        ends[i] = own
+    out = {r["id"]: r["text"].split() for r in passage_dedup.remove_copied_passages(spark, spark.createDataFrame(texts, "id long, text string").repartition(4)).collect()}
+    assert out[0] == source
+    for i, (before, after) in ends.items():
+        assert out[i][: len(before)] == before and out[i][-len(after) :] == after
+        assert len(out[i]) - len(before) - len(after) <= 2 * (passage_dedup.NEAR - 1)
+    same = spark.createDataFrame([(1, "la " * 500), (2, "la " * 30)], "id long, text string")
+    assert {r["id"]: r["text"].split() for r in passage_dedup.remove_copied_passages(spark, same).collect()} == {1: ["la"] * 20, 2: []}
+
+
 def _bm25(index, words):
     """Plain score of every item: the sum of its terms' scores."""
     own = np.searchsorted(index.terms, np.intersect1d(index.terms, words))
