@@ -1,11 +1,13 @@
 """Find benchmark items inside training documents.
 
 The benchmark is indexed for BM25, and every passage of every document is a
-query. Items are grouped into blocks, and each term knows its largest score in
-the index and in each block. A passage is scored against an item only if these
-bounds say that the item could reach the threshold (block-max WAND). Items
-retrieved this way are then confirmed: enough of the question's and of the
-answer's word sequences must stand in the passage.
+query. An item that is longer than half a passage is indexed as overlapping
+parts, since no passage may hold enough of the whole. Parts are grouped into
+blocks, and each term knows its largest score in the index and in each block. A
+passage is scored against a part only if these bounds say that the part could
+reach the threshold (block-max WAND). Items of which a part is retrieved this
+way are then confirmed as a whole: enough of the question's and of the answer's
+word sequences must stand in and around the passage.
 """
 
 from __future__ import annotations
@@ -21,10 +23,10 @@ from pyspark.sql import functions as F
 from jobtide.llm.word_hashes import hash_words, shingles, text_slices
 
 STEP_WORDS = 64  # a passage has two steps, and the next one starts one step later
-BLOCK = 16  # items
+BLOCK = 16  # parts of items
 PART_CHARS = 16_000_000  # of benchmark text that one index holds
 K1, B = 1.2, 0.75
-RETRIEVE = 0.6  # share of an item's own score that a passage must reach
+RETRIEVE = 0.6  # share of a part's own score that a passage must reach
 GRAM = 5
 OVERLAP = 0.5
 
@@ -40,15 +42,22 @@ def _grams(words: np.ndarray) -> tuple[int, np.ndarray]:
     return width, np.unique(shingles(words, np.array([len(words)]), width)[0])
 
 
+def _parts(words: np.ndarray) -> list[np.ndarray]:
+    """An item's words as parts of at most a step, each starting half a step after the one before."""
+    starts = [*range(0, len(words) - STEP_WORDS, STEP_WORDS // 2), max(len(words) - STEP_WORDS, 0)]
+    return [words[a : a + STEP_WORDS] for a in starts]
+
+
 @dataclass
 class Index:
-    """BM25 scores of ``items`` (id, question, answer), as shares of each item's own full score."""
+    """BM25 scores of the parts of ``items`` (id, question, answer), as shares of each part's own full score."""
 
     ids: list
     grams: list[tuple[tuple[int, np.ndarray], tuple[int, np.ndarray]]]
     words: list[int]
+    item: list[int]  # of each part: place in the three lists above
     terms: np.ndarray
-    scores: list[tuple[np.ndarray, np.ndarray]]  # per block: rows of its terms in ``terms``, scores by item
+    scores: list[tuple[np.ndarray, np.ndarray]]  # per block: rows of its terms in ``terms``, scores by part
     top: np.ndarray  # largest score of each term
     block_top: np.ndarray  # the same within each block
 
@@ -59,7 +68,8 @@ class Index:
         full = [i for i, t in enumerate(texts) if len(t)]
         if not full:
             return None
-        texts = [texts[i] for i in full]
+        sizes = [len(texts[i]) for i in full]
+        item, texts = zip(*((k, part) for k, i in enumerate(full) for part in _parts(texts[i])), strict=True)
         terms, n_items = np.unique(np.concatenate([np.unique(t) for t in texts]), return_counts=True)
         idf = np.log1p((len(texts) - n_items + 0.5) / (n_items + 0.5))
         mean = np.mean([len(t) for t in texts])
@@ -79,10 +89,10 @@ class Index:
             block_top.append(best)
         block_top = np.stack(block_top, axis=1)
         grams = [(_grams(questions[i]), _grams(answers[i])) for i in full]
-        return cls([items[i][0] for i in full], grams, [len(t) for t in texts], terms, scores, block_top.max(axis=1), block_top)
+        return cls([items[i][0] for i in full], grams, sizes, list(item), terms, scores, block_top.max(axis=1), block_top)
 
     def retrieve(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, first word of the passage, item) for every passage and item that reach the threshold."""
+        """(text, first word of the passage, part) for every passage and part that reach the threshold."""
         if not len(words):
             return
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
@@ -124,7 +134,9 @@ class Index:
             words, counts, _, _ = hash_words(texts[a:b])
             ends = np.cumsum(counts)
             found: dict[tuple[int, int], tuple[float, float]] = {}
-            for doc, at, item in self.retrieve(words, counts):
+            for doc, at, item in dict.fromkeys((doc, at, self.item[part]) for doc, at, part in self.retrieve(words, counts)):
+                if found.get((doc, item)) == (1.0, 1.0):
+                    continue
                 first, last = int(ends[doc] - counts[doc]), int(ends[doc])
                 # An item may reach over the passage's edges.
                 near = words[max(first + at - self.words[item], first) : min(first + at + 2 * STEP_WORDS + self.words[item], last)]

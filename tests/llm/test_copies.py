@@ -157,6 +157,16 @@ def test_retrieval_finds_all_items_above_the_threshold():
     assert want and got == want
 
 
+@pytest.mark.parametrize("n", [64, 65, 130, 220, 250, 1000])
+def test_long_items_are_found_at_every_place(n):
+    r = random.Random(n)
+    items = [(i, _prose(r, n - 10), _prose(r, 10)) for i in range(20)]
+    index = decontaminate.Index.build(items)
+    own, other = " ".join(items[7][1:]), _prose(r, n)
+    texts = [f"{_prose(r, before)} {own} {_prose(r, 150)}" for before in range(1, 130, 9)] + [f"{_prose(r, 50)} {other} {_prose(r, 150)}"]
+    assert list(index.find(decontaminate.pa.array(texts))) == [(k, 7, 1.0, 1.0) for k in range(len(texts) - 1)]
+
+
 def test_benchmark_items_in_documents(spark, sf001):
     items = spark.read.parquet(f"{sf001}/benchmark.parquet")
     r = random.Random(7)
