@@ -27,8 +27,9 @@ from jobtide.llm.word_hashes import hash_words
 SAMPLE_PAGES = 300
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 16, 24
 
-# Elements that hold no text for readers.
-SILENT = "script style noscript template head svg canvas iframe object select textarea button".split()
+# Elements that hold no text for readers, besides head, script and style. Those that can't stand in themselves end where the next one begins.
+NESTED = set("template svg canvas object".split())
+SILENT = NESTED | set("noscript iframe select textarea button".split())
 # Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that stay within a line of text.
@@ -44,14 +45,38 @@ BESIDE = (
     "related recommended share social comment comments reply replies discussion disqus navbar topbar masthead copyright toolbar tags"
 ).split()
 MAIN = "article main content post entry story body-text article-body post-content entry-content".split()
-TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(SILENT) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
-    re.S | re.I,
+ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+COMMENT = r"<!--.*?(?:-->|\Z)"
+# Only scripts and styles without an end tag run to the end of the page.
+CODE = rf"<(?:script\b{ATTRIBUTES}>.*?(?:</script\s*>|\Z)|style\b{ATTRIBUTES}>.*?(?:</style\s*>|\Z))"
+# What can stand in a head. A head without an end tag ends before anything else, also before text.
+IN_HEAD = (
+    rf"{COMMENT}|{CODE}|"
+    + "|".join(rf"<{name}\b{ATTRIBUTES}>(?:[^<]++|<(?!/?{name}\b))*+</{name}\s*>" for name in ("title", "noscript", "template"))
+    + rf"|</?(?:meta|link|base|basefont|bgsound)\b{ATTRIBUTES}>|<![^>]*>"
 )
+HEAD = rf"<head\b{ATTRIBUTES}>(?:(?:[^<]++|{IN_HEAD})*+</head\s*>|(?:\s++|{IN_HEAD})*+)"
+TAG = re.compile(rf"{COMMENT}|{CODE}|{HEAD}|<(/?)([a-zA-Z][\w:-]*)({ATTRIBUTES})>|<[!?/][^>]*>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+def _silent(tags: list[re.Match], names: list[str]) -> dict[int, int]:
+    """Start and end of the silent elements that have an end tag; without one, an element hides nothing."""
+    begun: dict[str, list[int]] = {name: [] for name in SILENT}
+    ends = {}
+    for m, name in zip(tags, names, strict=True):
+        if name not in SILENT:
+            continue
+        if m[1]:
+            if begun[name]:
+                ends[begun[name].pop()] = m.end()
+        elif name != "svg" or not m[3].endswith("/"):
+            if name not in NESTED:
+                begun[name].clear()
+            begun[name].append(m.start())
+    return ends
+
+
 def blocks(page: str) -> Iterator[tuple[frozenset[str], str]]:
     """The text blocks of a page in order: names of the elements around each, and its text.
 
@@ -79,7 +104,12 @@ def blocks(page: str) -> Iterator[tuple[frozenset[str], str]]:
             if last == tag:
                 return
 
-    for m in [*TAG.finditer(page), None]:
+    tags = list(TAG.finditer(page))
+    tag_names = [(m[2] or "").lower() for m in tags]
+    silent = {} if SILENT.isdisjoint(tag_names) else _silent(tags, tag_names)
+    for m, tag in zip([*tags, None], [*tag_names, ""], strict=True):
+        if m and m.start() < at:
+            continue
         if chunk := page[at : m.start() if m else len(page)]:
             if not text:
                 path = frozenset(open_names) if path is None else path
@@ -87,8 +117,9 @@ def blocks(page: str) -> Iterator[tuple[frozenset[str], str]]:
             text.append(chunk)
         if m is None:
             break
-        at = m.end()
-        tag = (m[3] or "").lower()
+        at = silent.get(m.start(), m.end())
+        if at > m.end():
+            tag = ""
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
@@ -99,14 +130,14 @@ def blocks(page: str) -> Iterator[tuple[frozenset[str], str]]:
         if not tag:
             continue
         path = None
-        if m[2]:
+        if m[1]:
             if open_names.get(tag):
                 leave(tag)
             continue
         if tag in SINGLE and stack and stack[-1][0] == tag:
             leave(tag)
-        if tag not in VOID and not m[4].endswith("/"):
-            found = " ".join("".join(x) for x in NAMES.findall(m[4])).lower().split() if m[4] else []
+        if tag not in VOID and not m[3].endswith("/"):
+            found = " ".join("".join(x) for x in NAMES.findall(m[3])).lower().split() if m[3] else []
             enter(tag, tuple({tag, *found, *(part for n in found for part in re.split("[-_]+", n) if part)}))
     if text and (joined := " ".join(html.unescape("".join(text)).split())):
         yield around, joined

@@ -36,6 +36,23 @@ def test_blocks():
     assert [t for _, t in page_text.blocks("<p>" * 3000 + "deep" + "<" * 3000)] == ["deep" + "<" * 3000]
 
 
+@pytest.mark.parametrize(
+    ("page", "want"),
+    [
+        ("<head><title>a <p> b</title><meta charset='x'><script>'<body>'</script><body><p>c</p>", ["c"]),
+        ("<html><head>\n<title>a</title><link href=x><div>b</div><p>c", ["b", "c"]),
+        ("<head>a<title>b</title></head><p>c", ["c"]),
+        ("<header>a</header><p>b", ["a", "b"]),
+        ("<p>a</p><svg/><p>b</p><svg><title>c</title><svg>d</svg>e</svg><p>f", ["a", "b", "f"]),
+        ("<p>a</p><button>b<p>c</p><button>d</button><p>e", ["a", "b", "c", "e"]),
+        ("<p>a</p><select><option>b</select><textarea>c<p>d", ["a", "c", "d"]),
+        ("<p>a</p><style>b<p>c", ["a"]),
+    ],
+)
+def test_elements_without_an_end_tag_hide_no_text(page, want):
+    assert [t for _, t in page_text.blocks(page)] == want
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     r = random.Random(2)
