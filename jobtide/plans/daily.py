@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from jobtide.operators import incremental as inc
 from jobtide.operators import marts, ml, quality, serving
 from jobtide.operators.staging import register_staging_views, stage_raw_postings
-from jobtide.plans.feed_jobs import ingest_pages
+from jobtide.plans.feed_jobs import ingest_scheduled, scheduled_pages
 from jobtide.plans.settings import REPORT_DAY, REPORT_NOW, use_utc
 from jobtide.schemas import RAW_COLUMNS
 from jobtide.sources.sinks import append_raw, read_raw_log, write_quarantine
@@ -28,6 +28,25 @@ WARNING_CHECKS = ("job_key_unique",)
 REPORT_SCHEMA = "step string, status string, rows bigint, detail string"
 
 
+def load_new_pages(spark: SparkSession, pages: DataFrame, terms: DataFrame, work: str) -> DataFrame:
+    """Append the records of pages that no earlier run has loaded; returns the whole raw log of ``work``.
+
+    The keys of loaded pages are kept beside the log, so pages that land late
+    are loaded by the next run. Which pages of a series are used is decided over
+    all of them. The keys are stored last: a run that fails before that leaves
+    its pages to the next one.
+    """
+    used, keys = scheduled_pages(pages, terms), f"{work}/loaded_pages"
+    if path_exists(spark, keys):
+        loaded = spark.read.parquet(keys).select(F.col("fetch_id").alias("__fetch"), F.col("page").alias("__page"))
+        used = used.join(loaded, F.col("fetch_id").eqNullSafe(F.col("__fetch")) & F.col("page").eqNullSafe(F.col("__page")), "left_anti")
+    batch, rejects = ingest_scheduled(used)
+    append_raw(batch, f"{work}/raw_appended")
+    write_quarantine(rejects, f"{work}/quarantine")
+    used.select("fetch_id", "page").write.mode("append").parquet(keys)
+    return read_raw_log(spark, f"{work}/raw_appended")
+
+
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -37,8 +56,8 @@ def daily_refresh(
 ) -> DataFrame:
     """Run every step of the daily schedule; returns one report row per step.
 
-    Runs that share a ``work_dir`` build on each other: a fetch day is loaded
-    by the first run that comes after it, and later runs leave it out.
+    Runs that share a ``work_dir`` build on each other: each loads the
+    pages that no earlier one has loaded, whatever their fetch day.
     """
     use_utc(spark)
     work = work_dir or fresh_dir(spark, "daily_run")
@@ -46,16 +65,8 @@ def daily_refresh(
 
     # 1. Ingest: pages of the fetch days up to ``as_of`` that no earlier run has
     #    loaded -> new raw batches appended to the run's raw log.
-    fetch_day = F.to_date("fetched_at")
-    pages = read_table(spark, data_dir, FEED_PAGES).where(fetch_day <= F.lit(as_of))
-    if path_exists(spark, f"{work}/raw_appended"):
-        loaded = read_raw_log(spark, f"{work}/raw_appended").agg(F.max("extraction_date")).first()[0]
-        if loaded is not None:
-            pages = pages.where(fetch_day > F.lit(loaded))
-    batch, rejects = ingest_pages(pages, read_table(spark, data_dir, SEARCH_TERMS))
-    append_raw(batch, f"{work}/raw_appended")
-    write_quarantine(rejects, f"{work}/quarantine")
-    appended = read_raw_log(spark, f"{work}/raw_appended")
+    pages = read_table(spark, data_dir, FEED_PAGES).where(F.to_date("fetched_at") <= F.lit(as_of))
+    appended = load_new_pages(spark, pages, read_table(spark, data_dir, SEARCH_TERMS), work)
     raw = read_table(spark, data_dir, RAW_LOG).select(*RAW_COLUMNS).unionByName(appended)
     report.append(("ingest", "ok", appended.count(), "records appended to the raw log"))
 

@@ -161,3 +161,18 @@ def test_daily_runs_build_on_each_other(spark, data_root, tmp_path):
     once = rows(first)
     assert rows(first) == once and max(once) <= first
     assert {d: n for d, n in rows(second).items() if d <= first} == once
+
+
+def test_pages_that_land_late_are_loaded_once(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    pages, terms = (spark.read.parquet(f"{data}/{name}.parquet") for name in ("feed_pages", "search_terms"))
+    late = (F.col("page") > 1) | (F.col("source") == "remoteok")
+
+    def ids(log):
+        return sorted(map(str, log.drop("extraction_id").collect()))
+
+    whole = ids(daily.load_new_pages(spark, pages, terms, f"{tmp_path}/whole"))
+    part = ids(daily.load_new_pages(spark, pages.where(~late), terms, f"{tmp_path}/parts"))
+    assert 0 < len(part) < len(whole)
+    for _ in range(2):
+        assert ids(daily.load_new_pages(spark, pages, terms, f"{tmp_path}/parts")) == whole
