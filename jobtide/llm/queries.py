@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.llm import (
-    decontaminate, near_dedup, page_text, passage_dedup, personal_data, quality, sentencepiece_codec, sharding, token_records,
+    decontaminate, lexical_search, near_dedup, page_text, passage_dedup, personal_data, phrases, quality, repeated_bytes, sentencepiece_codec,
+    sharding, token_records,
 )
 from jobtide.sources.tables import read_table
 
@@ -62,3 +63,18 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and the verdict of the quality rules for every document."""
     return quality.document_quality(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents closest to every benchmark item by their common terms."""
+    return lexical_search.benchmark_search(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without long strings that stand elsewhere too."""
+    return repeated_bytes.document_repeated_bytes(spark, read_table(spark, data_dir, "documents"))
+
+
+def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest fixed phrases of every language."""
+    return phrases.document_phrases(spark, read_table(spark, data_dir, "documents"))

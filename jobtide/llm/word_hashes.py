@@ -1,6 +1,7 @@
 """Hashes of the words of many texts at once, computed on their bytes with numpy.
 
-A word is a run of characters other than ASCII white space, with A-Z lowered.
+A word is a run of characters other than ASCII white space, or of other bytes if a
+table of them is given, with A-Z lowered.
 """
 
 from __future__ import annotations
@@ -26,13 +27,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@lru_cache(4)
+@lru_cache(8)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a base modulo 2**64."""
+    return _powers(base, 1 << int(n).bit_length())[:n]
+
+
+def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the texts in a row and the place where each text begins, with the end."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data is not None and bounds[-1] > bounds[0] else np.empty(0, np.uint8)
+    return raw, bounds - bounds[0]
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Ranges of texts with a bounded number of bytes in all, or one longer text."""
     size = np.cumsum(np.asarray(pc.binary_length(texts)), dtype=np.int64)
@@ -43,16 +58,18 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, the number of words of each text, and each word's first and last byte (exclusive) in its text."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data is not None and bounds[-1] > bounds[0] else np.empty(0, np.uint8)
-    bounds = bounds - bounds[0]
+WORD_BYTES = ~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+
+
+def hash_words(texts: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, the number of words of each text, and each word's first and last byte (exclusive) in its text.
+
+    ``word_bytes`` tells for each byte value whether words are made of it.
+    """
+    raw, bounds = text_buffer(texts)
     if not len(raw):
         return np.empty(0, np.uint64), np.zeros(len(texts), np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    inside = (raw != 0x20) & ((raw < 0x09) | (raw > 0x0D))
+    inside = word_bytes[raw]
     start, stop = inside.copy(), inside.copy()
     start[1:] &= ~inside[:-1]
     stop[:-1] &= ~inside[1:]
