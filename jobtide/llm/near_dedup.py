@@ -127,15 +127,19 @@ def _agreeing(batches):
 
 
 def _differences(batches):
-    """Task: (list, id, component, set size, set, sets of the centres) -> the first four, and the hashes that no centre has."""
+    """Task: (list, id, component, set size, set, sets of the centres) -> the first four, the hashes that no centre has, and one bit for each that some centre has."""
     for batch in batches:
-        others = []
+        others, bits = [], []
         for own, centres in zip(batch.column(4), batch.column(5), strict=True):
-            own = _unpacked(own.as_py())
-            others.append(own[~np.isin(own, np.concatenate([_unpacked(c) for c in centres.as_py()]))].view(np.int64))
-        ends = np.cumsum([0, *map(len, others)]).astype(np.int32)
-        column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *others])))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:4], column], names=["hub", "lead", "component", "n", "others"])
+            own, common = _unpacked(own.as_py()), np.unique(np.concatenate([_unpacked(c) for c in centres.as_py()]))
+            others.append(own[~np.isin(own, common)].view(np.int64))
+            held = np.packbits(np.isin(common, own))
+            bits.append(np.concatenate([held, np.zeros(-len(held) % 8, np.uint8)]).view(np.int64))
+        lists = []
+        for values in (others, bits):
+            ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *values]))))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], *lists], names=["hub", "lead", "component", "n", "others", "bits"])
 
 
 def _centre(turn: int) -> Column:
@@ -219,7 +223,7 @@ def _pairs_across(spark: SparkSession, lists: DataFrame, sets: DataFrame, percen
     hubs = members.select("hub", F.explode(F.array_distinct(F.array(*centres))).alias("id")).distinct()
     hubs = hubs.join(sets, "id").groupBy("hub").agg(F.collect_list("hashes").alias("centres"))
     full = members.join(sets.withColumnRenamed("id", "lead"), "lead").join(hubs, "hub").select("hub", "lead", "component", "n", "hashes", "centres")
-    apart = full.mapInArrow(_differences, "hub long, lead long, component long, n long, others array<long>")
+    apart = full.mapInArrow(_differences, "hub long, lead long, component long, n long, others array<long>, bits array<long>")
     apart = _stored(spark, apart.withColumn("inside", F.col("n") - F.size("others")), "set-differences")
 
     # Two sets share at most what the smaller one has inside the centres, and what both have outside.
@@ -231,11 +235,13 @@ def _pairs_across(spark: SparkSession, lists: DataFrame, sets: DataFrame, percen
     other = apart.select("hub", "component", member.alias("m"), F.explode("others").alias("hash"))
     met = other.alias("l").join(other.alias("r"), ["hub", "hash"]).where("l.component < r.component")
     met = met.groupBy("hub", F.col("l.m").alias("x"), F.col("r.m").alias("y")).agg(F.count("*").alias("shared")).where(enough(F.col("shared")))
-    # Without a common shingle outside, both must lie mostly inside; these are shortened copies.
-    within = apart.where(100 * F.col("inside") >= percent * F.col("n")).select("hub", "component", member.alias("m"))
-    within = within.alias("l").join(within.alias("r"), "hub").where("l.component < r.component").select(F.col("l.m").alias("x"), F.col("r.m").alias("y"))
+    # Without a common shingle outside, both must lie mostly inside, and what they share there is counted before a pair is made.
+    within = apart.where(100 * F.col("inside") >= percent * F.col("n")).select("hub", "component", "lead", "n", "inside", "bits")
+    common = F.expr("aggregate(zip_with(x.bits, y.bits, (p, q) -> bit_count(p & q)), 0, (n, k) -> n + k)")
+    similar = 100 * common >= percent * (F.col("x.n") + F.col("y.n") - common)
+    within = within.alias("x").join(within.alias("y"), (F.col("x.hub") == F.col("y.hub")) & F.expr("x.component < y.component") & enough(F.lit(0)) & similar)
     pair = [F.col("x.lead").alias("a"), F.col("y.lead").alias("b")]
-    return near.select(*pair).unionByName(met.select(*pair)).unionByName(within.where(enough(F.lit(0))).select(*pair)).distinct()
+    return near.select(*pair).unionByName(met.select(*pair)).unionByName(within.select(*pair)).distinct()
 
 
 def _prefix_posts(classes: DataFrame) -> DataFrame:

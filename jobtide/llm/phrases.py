@@ -27,6 +27,7 @@ from jobtide.sources.tables import checkpoint_root, fresh_dir
 PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 PHRASE_WORD_BYTES = ~PIECE_ENDS & ~np.isin(np.arange(256), [0x20, 0x09])
 TABLE_BITS = 26  # a table has 2**TABLE_BITS bits
+PART_BYTES = 1_000_000  # of text whose words are in memory at once
 FULL_SCORE = 1_000_000
 PARTS = 64  # in which a language's phrases are ranked before the best of each part meet
 
@@ -38,7 +39,7 @@ def _language_code(lang: str) -> int:
 def _slices(batches):
     """For bounded parts of (lang, text) rows: the rows' languages and texts, and each word's key, row, first and last byte."""
     for batch in batches:
-        for a, b in text_slices(batch.column(1)):
+        for a, b in text_slices(batch.column(1), PART_BYTES):
             texts, langs = batch.column(1)[a:b], batch.column(0)[a:b].dictionary_encode()
             words, counts, start, stop = hash_words(texts, PHRASE_WORD_BYTES)
             codes = np.array([_language_code(x) for x in langs.dictionary.to_pylist()], np.uint64)

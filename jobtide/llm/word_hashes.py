@@ -48,12 +48,12 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def text_slices(texts: pa.Array, size_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of texts with a bounded number of bytes in all, or one longer text."""
     size = np.cumsum(np.asarray(pc.binary_length(texts)), dtype=np.int64)
     at = 0
     while at < len(texts):
-        end = max(int(np.searchsorted(size, (size[at - 1] if at else 0) + SLICE_BYTES, "right")), at + 1)
+        end = max(int(np.searchsorted(size, (size[at - 1] if at else 0) + size_bytes, "right")), at + 1)
         yield at, end
         at = end
 
