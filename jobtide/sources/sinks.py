@@ -21,25 +21,10 @@ CSV_OPTIONS = {
 }
 
 
-def append_raw(batch: DataFrame, raw_root: str, batch_col: str | None = None) -> None:
-    """Append a batch to the raw log, partitioned by extraction_date.
-
-    The log is created by the first append. With ``batch_col`` the batch is
-    also partitioned by that column and written with dynamic partition
-    overwrite, so writing the same batch again replaces it instead of
-    appending a second copy (what a restarted stream needs).
-    """
+def append_raw(batch: DataFrame, raw_root: str) -> None:
+    """Append a batch to the raw log, partitioned by extraction_date; the first append creates the log."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields]
-    if batch_col is None:
-        batch.select(*cols).write.mode("append").partitionBy("extraction_date").parquet(raw_root)
-    else:
-        (
-            batch.select(*cols, F.col(batch_col))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("extraction_date", batch_col)
-            .parquet(raw_root)
-        )
+    batch.select(*cols).write.mode("append").partitionBy("extraction_date").parquet(raw_root)
 
 
 def read_raw_log(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -47,12 +32,9 @@ def read_raw_log(spark: SparkSession, raw_root: str) -> DataFrame:
     return spark.read.parquet(raw_root).select(*RAW_COLUMNS)
 
 
-def write_quarantine(rejects: DataFrame, root: str, batch_col: str | None = None) -> None:
+def write_quarantine(rejects: DataFrame, root: str) -> None:
     """Keep rejected records with their reasons beside the batch."""
-    if batch_col is None:
-        rejects.write.mode("append").parquet(root)
-    else:
-        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col).parquet(root)
+    rejects.write.mode("append").parquet(root)
 
 
 def export_csv(batch: DataFrame, folder: str) -> None:

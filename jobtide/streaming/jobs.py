@@ -20,11 +20,10 @@ from jobtide.operators.fact import enrich, sync_columns, to_fact
 from jobtide.operators.staging import stage_raw_postings
 from jobtide.plans.settings import REPORT_DAY, REPORT_NOW, use_utc
 from jobtide.plans.feed_jobs import run_batches
-from jobtide.schemas import FACT_COLUMNS, STAGED_COLUMNS
+from jobtide.schemas import FACT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS
 from jobtide.sources import feeds
-from jobtide.sources.normalize import normalize_all, rejected_records
-from jobtide.sources.sinks import append_raw, read_raw_log, write_quarantine
-from jobtide.sources.store import ChangeLog, VersionedTable, path_exists
+from jobtide.sources.normalize import normalize_with_reasons
+from jobtide.sources.store import ChangeLog, VersionedTable, list_children
 from jobtide.sources.tables import FACT, FEED_PAGES, RAW_LOG, SEARCH_TERMS, fresh_dir, read_table
 from jobtide.streaming.common import KeyedResult, run_to_end, stream_table
 
@@ -309,9 +308,8 @@ def stream_posting_fact(
 # Feed ingest -------------------------------------------------------------
 
 
-# Landed pages and the used-page register are split into this many buckets
-# by paging series, so a micro-batch reads back only the buckets of the
-# series it touched instead of every page landed so far.
+# The stores of landed pages are split into this many buckets by paging series,
+# so a micro-batch reads back only the buckets of the series it touched.
 SERIES_BUCKETS = 64
 
 
@@ -320,70 +318,134 @@ def series_bucket(fetch_id: str = "fetch_id"):
     return F.pmod(F.xxhash64(fetch_id), F.lit(SERIES_BUCKETS))
 
 
-def stream_ingest_pages(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Ingest landed feed pages continuously into a raw log.
+class PageStore:
+    """What a page stream has landed, which pages count, and the records taken from them.
 
-    Each micro-batch stores its pages, re-selects the usable pages of the
-    paging series it touched over all pages landed so far, and appends the
-    records of usable pages not used before. Pages, records, rejects and the
-    used-page register are all written as partitions of the micro-batch, so
-    a replayed batch overwrites its own output and nothing is appended twice.
-    The landed pages and the register are also partitioned by series bucket,
-    so the read-back of earlier pages prunes to the buckets the batch touched.
+    ``landed`` holds whole pages, ``status`` the same without bodies, ``changes``
+    the pages that began or ceased to count with each micro-batch, ``raw_log`` and
+    ``quarantine`` the accepted and rejected records of pages that began to count.
+    Every write is a partition of its micro-batch and depends only on earlier
+    ones, so a replayed batch replaces its own output. Nothing is deleted: records
+    of pages that ceased to count are left out when the log is read.
     """
-    use_utc(spark)
-    work = work_dir or fresh_dir(spark, "stream_ingest")
-    landed, used, raw_root = f"{work}/landed", f"{work}/used_pages", f"{work}/raw_log"
-    terms = read_table(spark, data_dir, SEARCH_TERMS).persist()
-    scheduled = terms.where(F.col("is_scheduled")).select("source", "search_term").distinct()
 
-    def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, df: DataFrame, name: str, batch_id: int, *by: str) -> None:
         (
             df.withColumn("ingest_batch", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("series_bucket", "ingest_batch")
-            .parquet(path)
+            .partitionBy(*by, "ingest_batch")
+            .parquet(f"{self.root}/{name}")
         )
 
-    def earlier(path: str, buckets: list[int], batch_id: int, inclusive: bool) -> DataFrame:
-        upto = F.col("ingest_batch") <= batch_id if inclusive else F.col("ingest_batch") < batch_id
-        return spark.read.parquet(path).where(F.col("series_bucket").isin(buckets) & upto)
+    def read(self, name: str, buckets: list[int] | None = None, upto: int | None = None) -> DataFrame | None:
+        path = f"{self.root}/{name}"
+        if not any("=" in child for child in list_children(self.spark, path)):
+            return None
+        df = self.spark.read.parquet(path)
+        if buckets is not None:
+            df = df.where(F.col("series_bucket").isin(buckets))
+        return df if upto is None else df.where(F.col("ingest_batch") <= upto)
+
+    def counting(self, changes: DataFrame) -> DataFrame:
+        """The copies that count after the given changes: pages added and not withdrawn since."""
+        latest = changes.groupBy("fetch_id", "page").agg(F.max(F.struct("ingest_batch", "added", "added_batch", "copy")).alias("c"))
+        return latest.where("c.added").select("fetch_id", "page", "c.added_batch", "c.copy")
+
+    def records(self, name: str) -> DataFrame | None:
+        """The records of ``raw_log`` or ``quarantine`` whose pages still count."""
+        rows = self.read(name)
+        if rows is None:
+            return None
+        changes = self.read("changes")
+        withdrawn = changes.where("withdrawn_batch is not null").select("fetch_id", "page", F.col("withdrawn_batch").alias("ingest_batch"))
+        return rows.join(withdrawn, ["fetch_id", "page", "ingest_batch"], "left_anti")
+
+
+def _first_copies(store: PageStore, status: DataFrame, buckets: list[int], batch_id: int) -> DataFrame:
+    """The copy that stands for each page: earliest fetched, then smallest body.
+
+    Bodies are only read back for pages with different copies of the same time.
+    """
+    first = Window.partitionBy("fetch_id", "page")
+    earliest = status.withColumn("__t", F.min("fetched_at").over(first)).where("fetched_at = __t").drop("__t").persist()
+    ties = earliest.groupBy("fetch_id", "page").agg(F.min("copy").alias("a"), F.max("copy").alias("b")).where("a <> b").select("fetch_id", "page")
+    if not ties.isEmpty():
+        bodies = store.read("landed", buckets, batch_id).join(ties, ["fetch_id", "page"], "left_semi")
+        least = bodies.groupBy("fetch_id", "page").agg(F.min(F.struct("fetched_at", "body", "source", "search_term", "copy"))["copy"].alias("__least"))
+        earliest = earliest.join(least, ["fetch_id", "page"], "left").where("__least is null or __least = copy").drop("__least")
+    columns = [c for c in status.columns if c not in ("fetch_id", "page")]
+    picked = earliest.groupBy("fetch_id", "page").agg(F.min(F.struct("ingest_batch", *[c for c in columns if c != "ingest_batch"])).alias("p"))
+    return picked.select("fetch_id", "page", "p.*")
+
+
+def stream_ingest_pages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Ingest landed feed pages continuously into a raw log.
+
+    Pages may land in any order and again. Each micro-batch decides anew which
+    pages of the series it touched count, over all pages landed so far: it adds
+    the records of pages that now count and withdraws those of pages that no
+    longer do, because a page before them turned out bad or another copy
+    stands for them. After all pages have landed the log equals a batch ingest.
+    """
+    use_utc(spark)
+    work = work_dir or fresh_dir(spark, "stream_ingest")
+    store = PageStore(spark, work)
+    terms = read_table(spark, data_dir, SEARCH_TERMS)
+    scheduled = terms.where(F.col("is_scheduled")).select("source", "search_term").distinct()
 
     def handle(pages: DataFrame, batch_id: int) -> None:
-        pages = pages.withColumn("series_bucket", series_bucket()).persist()
+        copy = F.xxhash64(F.col("body").isNull(), "body", "fetched_at", "source", "search_term")
+        pages = pages.withColumns({"series_bucket": series_bucket(), "copy": copy}).persist()
         # At most SERIES_BUCKETS values, so the list is bounded.
         buckets = [r[0] for r in pages.select("series_bucket").distinct().collect()]
-        if not buckets:
-            pages.unpersist()
-            return
-        overwrite_batch(pages, landed, batch_id)
-        so_far = earlier(landed, buckets, batch_id, inclusive=True).drop("ingest_batch", "series_bucket")
-        touched = pages.select("fetch_id").distinct()
-        series = so_far.join(touched, "fetch_id", "left_semi")
-        usable = feeds.select_fetched_pages(series, terms).join(
-            scheduled, ["source", "search_term"], "left_semi"
-        )
-        if path_exists(spark, used):
-            before = earlier(used, buckets, batch_id, inclusive=False).select("fetch_id", "page")
-            usable = usable.join(before, ["fetch_id", "page"], "left_anti")
-        usable = usable.persist()
-        overwrite_batch(usable.select("fetch_id", "page").withColumn("series_bucket", series_bucket()), used, batch_id)
-        records = feeds.explode_records(usable, keep_variant=True)
-        accepted = normalize_all(records)
-        batch_rows = run_batches(accepted).withColumn("ingest_batch", F.lit(batch_id))
-        append_raw(batch_rows, raw_root, batch_col="ingest_batch")
-        write_quarantine(rejected_records(records).withColumn("ingest_batch", F.lit(batch_id)), f"{work}/quarantine", "ingest_batch")
-        usable.unpersist()
+        if buckets:
+            store.write(pages, "landed", batch_id, "series_bucket")
+            store.write(feeds.page_status(pages).drop("body", "failed", "bad_json", "empty"), "status", batch_id, "series_bucket")
+            _add_and_withdraw(store, pages.select("fetch_id").distinct(), terms, scheduled, buckets, batch_id)
         pages.unpersist()
 
     stream = stream_table(spark, data_dir, FEED_PAGES, max_files_per_trigger)
     run_to_end(_start(stream, f"{work}/checkpoint", handle, mode="append"))
-    if not path_exists(spark, raw_root):
-        return spark.createDataFrame([], read_table(spark, data_dir, RAW_LOG).schema)
-    return read_raw_log(spark, raw_root)
+    log = store.records("raw_log")
+    return spark.createDataFrame([], RAW_SCHEMA) if log is None else log.select(*RAW_COLUMNS)
+
+
+def _add_and_withdraw(
+    store: PageStore, series: DataFrame, terms: DataFrame, scheduled: DataFrame, buckets: list[int], batch_id: int
+) -> None:
+    status = store.read("status", buckets, batch_id).join(series, "fetch_id", "left_semi")
+    kept = feeds.usable_pages(_first_copies(store, status, buckets, batch_id), terms)
+    kept = kept.join(scheduled, ["source", "search_term"], "left_semi")
+    kept = kept.select("fetch_id", "page", "copy", "series_bucket", F.col("ingest_batch").alias("landed_batch"))
+    changes = store.read("changes", buckets, batch_id - 1)
+    if changes is None:
+        before = kept.limit(0).select("fetch_id", "page", F.lit(0).alias("added_batch"), "copy")
+    else:
+        before = store.counting(changes.join(series, "fetch_id", "left_semi"))
+    before = before.withColumnRenamed("copy", "__copy")
+    changed = kept.join(before, ["fetch_id", "page"], "full").where("not (copy <=> __copy)")
+    changed = changed.select(
+        "fetch_id", "page", "copy", "landed_batch", F.col("copy").isNotNull().alias("added"), F.lit(batch_id).alias("added_batch"),
+        F.col("added_batch").alias("withdrawn_batch"), series_bucket().alias("series_bucket"),
+    ).persist()
+    store.write(changed.drop("landed_batch"), "changes", batch_id, "series_bucket")
+    # The partition columns in the join let Spark read only the batches that the pages landed with.
+    new = changed.where("added").select("fetch_id", "page", "copy", "series_bucket", F.col("landed_batch").alias("ingest_batch"))
+    used = store.read("landed", buckets, batch_id).join(new, new.columns, "left_semi").dropDuplicates(["fetch_id", "page"])
+    tagged = normalize_with_reasons(feeds.explode_records(used, keep_variant=True)).persist()
+    store.write(run_batches(tagged.where("reason is null"), keep=("fetch_id", "page")), "raw_log", batch_id, "extraction_date")
+    rejected = tagged.where("reason is not null").select("fetch_id", "page", "pos", "source", "record", "reason")
+    store.write(rejected, "quarantine", batch_id)
+    tagged.unpersist()
+    changed.unpersist()
+
 
 __all__ = [
     "stream_daily_sighting_counts",

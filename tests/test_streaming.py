@@ -3,7 +3,11 @@ however the input is split into micro-batches and across restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+import json
 import os
+import random
 import shutil
 
 import pyarrow.parquet as pq
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from compare import _norm
 from jobtide.operators import quality
 from jobtide.plans import feed_jobs
-from jobtide.schemas import FACT_COLUMNS
+from jobtide.schemas import FACT_COLUMNS, FEED_PAGES_SCHEMA
 from jobtide.streaming import jobs as sj
 
 PARTS = 4
@@ -141,3 +145,38 @@ def test_stream_fact_restart_equals_single_run(spark, sf001, split_dir, tmp_path
     got = sj.stream_posting_fact(spark, data, work_dir=work, max_files_per_trigger=1)
     want = sj.stream_posting_fact(spark, split_dir, max_files_per_trigger=2)
     assert rows(got, FACT_COLUMNS) == rows(want, FACT_COLUMNS)
+
+
+def _page_body(ids) -> str:
+    return json.dumps({"results": [{"id": i, "title": f"t{i}", "created": "2024-01-02T03:04:05Z"} for i in ids]})
+
+
+def _landings(r) -> list[tuple]:
+    """Invented landings of paging series: gaps, bad pages, pages past the limit and copies that differ."""
+    out = []
+    for fetch in range(12):
+        for page in range(r.choice([0, 1, 1]), r.randint(2, 7)):
+            for k in range(r.choice([0, 1, 1, 1, 2, 3])):
+                body = r.choice([None, "{", _page_body([])] + [_page_body([100 * fetch + page, k])] * 9)
+                minute = r.choice([0, 0, k])
+                out.append((fetch, "adzuna", f"term {fetch % 3}", page, body, dt.datetime(2024, 1, 5 + fetch % 2, 6, minute)))
+    r.shuffle(out)
+    return out + out[:5]
+
+
+def test_pages_in_any_order_end_like_one_batch(spark, tmp_path):
+    landings, parts = _landings(random.Random(1)), 3
+    whole, split = str(tmp_path / "whole"), str(tmp_path / "split")
+    terms = [(1, "adzuna", "term 0", 4, True), (2, "adzuna", "term 1", 9, True), (3, "adzuna", "term 2", 9, False)]
+    for folder in (whole, split):
+        spark.createDataFrame(terms, "term_id long, source string, search_term string, max_pages int, is_scheduled boolean").write.parquet(f"{folder}/search_terms.parquet")
+    spark.createDataFrame(landings, FEED_PAGES_SCHEMA).coalesce(1).write.parquet(f"{whole}/feed_pages.parquet")
+    [source] = glob.glob(f"{whole}/feed_pages.parquet/*.parquet")
+    work = str(tmp_path / "work")
+    for upto in (1, parts):  # stopped and started again
+        _split(source, split, "feed_pages", parts, upto=upto)
+        got = sj.stream_ingest_pages(spark, split, work_dir=work, max_files_per_trigger=1)
+    want = feed_jobs.ingest_feed_pages(spark, whole)
+    assert rows(got, want.columns) == rows(want) and want.count()
+    withdrawn = spark.read.parquet(f"{work}/changes").where("withdrawn_batch is not null")
+    assert withdrawn.count()
