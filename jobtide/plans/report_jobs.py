@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import fact_analytics as fa
-from jobtide.operators import marts, raw_analytics as ra, serving, skills
+from jobtide.operators import drivers, history, marts, raw_analytics as ra, serving, skills
 from jobtide.operators.graph import connected_components, pagerank
 from jobtide.operators.similarity import near_duplicate_pairs
 from jobtide.plans import reference_sql as rsql
 from jobtide.plans.settings import FACT_DAY, use_utc
 from jobtide.schemas import KNOWN_SOURCES
 from jobtide.sources.store import VersionedTable
-from jobtide.sources.tables import FACT, PREDICTIONS, RAW_LOG, fresh_dir, read_table
+from jobtide.sources.tables import FACT, PREDICTIONS, RAW_LOG, checkpoint_root, fresh_dir, read_table
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +229,24 @@ def sighting_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ra.sighting_history(_raw(spark, data_dir))
 
 
+def posting_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every posting in the raw log."""
+    return history.posting_versions(_raw(spark, data_dir))
+
+
+def build_fact_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company and location dimensions, stored as one table each."""
+    checkpoint_root(spark)
+    found = history.fact_dimensions(_raw(spark, data_dir)).checkpoint()
+    stored = [publish(spark, found.where(F.col("dimension") == d), f"dim_{d}") for d in ("company", "location")]
+    return stored[0].unionByName(stored[1])
+
+
+def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effects of skills, roles and seniority levels on stated pay."""
+    return drivers.salary_drivers(_fact(spark, data_dir))
+
+
 def salary_annualization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ra.salary_annualization_audit(_raw(spark, data_dir))
 
@@ -591,3 +609,33 @@ SELECT d.extraction_date,
                           AND b.source = a.source AND b.source_id = a.source_id)), 0) AS BIGINT) AS gone_postings
 FROM d
 """
+
+POSTING_VERSION_HISTORY_SQL = """
+WITH seen AS (
+  SELECT * EXCLUDE n FROM (
+    SELECT source, source_id, extracted_at, title, company, location, salary_min, salary_max, row_number() OVER (
+      PARTITION BY source, source_id, extracted_at
+      ORDER BY title NULLS FIRST, company NULLS FIRST, location NULLS FIRST, salary_min NULLS FIRST, salary_max NULLS FIRST) AS n
+    FROM raw_job_postings)
+  WHERE n = 1),
+marked AS (
+  SELECT *, lag(extracted_at) OVER w IS NULL OR title IS DISTINCT FROM lag(title) OVER w OR company IS DISTINCT FROM lag(company) OVER w
+    OR location IS DISTINCT FROM lag(location) OVER w OR salary_min IS DISTINCT FROM lag(salary_min) OVER w
+    OR salary_max IS DISTINCT FROM lag(salary_max) OVER w AS changed
+  FROM seen WINDOW w AS (PARTITION BY source, source_id ORDER BY extracted_at))
+SELECT source, source_id, CAST(row_number() OVER w AS INTEGER) AS version_no, title, company, location, salary_min, salary_max,
+       extracted_at AS valid_from, lead(extracted_at) OVER w AS valid_to
+FROM marked WHERE changed WINDOW w AS (PARTITION BY source, source_id ORDER BY extracted_at)
+"""
+
+FACT_DIMENSIONS_SQL = """
+WITH rows AS (
+  SELECT source, source_id, extracted_at, trim(company, ' ') AS company, trim(location, ' ') AS location FROM raw_job_postings
+  WHERE source IN ('adzuna', 'remoteok', 'themuse') AND title IS NOT NULL),
+members AS (
+  SELECT 'company' AS dimension, company AS member_name, source, source_id, extracted_at FROM rows
+  UNION ALL SELECT 'location', location, source, source_id, extracted_at FROM rows)
+SELECT dimension, md5(coalesce(member_name, '_dbt_utils_surrogate_key_null_')) AS member_key, member_name,
+       count(DISTINCT (source, source_id)) AS postings, min(extracted_at) AS first_seen, max(extracted_at) AS last_seen
+FROM members GROUP BY dimension, member_name
+"""

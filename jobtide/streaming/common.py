@@ -56,11 +56,14 @@ class KeyedResult:
         pick = F.max(F.struct(self.VERSION, *values)).alias("__row")
         return log.groupBy(*self.keys).agg(pick).select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values])
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The table as it stood before micro-batch ``batch_id`` (None if empty)."""
+    def before(self, batch_id: int, touched: DataFrame | None = None) -> DataFrame | None:
+        """The table as it stood before micro-batch ``batch_id`` (None if empty), or only its rows with the keys ``touched``."""
         if not self.exists():
             return None
-        return self._latest(self.spark.read.parquet(self.root).where(F.col(self.VERSION) <= batch_id))
+        log = self.spark.read.parquet(self.root).where(F.col(self.VERSION) <= batch_id)
+        if touched is not None:
+            log = log.join(touched.distinct(), self.keys, "left_semi")
+        return self._latest(log)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         (

@@ -23,13 +23,12 @@ from jobtide.plans.feed_jobs import run_batches
 from jobtide.schemas import FACT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS
 from jobtide.sources import feeds
 from jobtide.sources.normalize import normalize_with_reasons
-from jobtide.sources.store import ChangeLog, VersionedTable, list_children
+from jobtide.sources.store import ChangeLog, list_children
 from jobtide.sources.tables import FACT, FEED_PAGES, RAW_LOG, SEARCH_TERMS, fresh_dir, read_table
 from jobtide.streaming.common import KeyedResult, run_to_end, stream_table
 
-# Gap after which a posting's next sighting starts a new listing episode:
-# more than three days; a gap of exactly three days stays in the episode.
-SESSION_GAP = "259200 seconds 1 microsecond"
+# A posting's next sighting starts a new listing episode if it comes more than three days later.
+SESSION_GAP_SECONDS = 3 * 24 * 3600
 
 
 def _start(stream: DataFrame, checkpoint: str, handler, mode: str = "update"):
@@ -151,7 +150,7 @@ def stream_first_sightings(
         ).persist()
         # Keys new to this batch, judged against the table before the batch,
         # so a replayed batch announces the same keys into its own partition.
-        earlier = firsts.before(batch_id)
+        earlier = firsts.before(batch_id, flat.select(*keys))
         new = flat if earlier is None else flat.join(earlier.select(*keys), keys, "left_anti")
         (
             new.withColumn("micro_batch", F.lit(batch_id))
@@ -180,48 +179,46 @@ def stream_listing_sessions(
 ) -> DataFrame:
     """Listing episodes per feed posting: sightings separated by over three days.
 
-    A session-window aggregate merges episodes in its state when late rows
-    bridge a gap. Without a watermark every episode stays open to late rows,
-    so the query runs in complete mode and each micro-batch replaces the
-    stored episode table; episodes are numbered in time order on read.
+    Late rows of any age may extend, join or merge episodes, so no episode is
+    ever final. The table holds one row per posting with its episodes in time
+    order. A micro-batch joins its sightings to the episodes of the postings it
+    touches and publishes only those postings' new episodes.
     """
     use_utc(spark)
     work = work_dir or fresh_dir(spark, "stream_sessions")
-    table = VersionedTable(spark, f"{work}/sessions")
-    rows = stream_table(spark, data_dir, RAW_LOG, max_files_per_trigger)
-    episodes = rows.groupBy("source", "source_id", F.session_window("extracted_at", SESSION_GAP)).agg(
-        F.min("extracted_at").alias("session_start"),
-        F.max("extracted_at").alias("session_end"),
-        F.count(F.lit(1)).alias("sightings"),
-    )
-    run_to_end(
-        _start(
-            episodes.drop("session_window"),
-            f"{work}/checkpoint",
-            lambda df, _id: table.replace(df),
-            mode="complete",
-        )
-    )
-    if not table.exists():
-        return spark.createDataFrame(
-            [], "source string, source_id string, session_no int, session_start timestamp_ntz, session_end timestamp_ntz, sightings bigint"
-        )
-    return number_sessions(table.read())
-
-
-def number_sessions(episodes: DataFrame) -> DataFrame:
-    order = Window.partitionBy("source", "source_id").orderBy("session_start")
-    return episodes.select(
-        "source",
-        "source_id",
-        F.row_number().over(order).cast("int").alias("session_no"),
-        "session_start",
-        "session_end",
-        "sightings",
+    keys = ["source", "source_id"]
+    table = KeyedResult(spark, f"{work}/sessions", keys)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.groupBy(*keys, F.col("extracted_at").alias("session_start")).agg(F.count("*").alias("sightings"))
+        parts = seen.withColumn("session_end", F.col("session_start"))
+        stored = table.before(batch_id, seen.select(*keys))
+        if stored is not None:
+            parts = parts.unionByName(stored.select(*keys, F.inline("episodes")))
+        episode = F.struct("session_start", "session_end", "sightings")
+        table.upsert(join_episodes(parts).groupBy(*keys).agg(F.array_sort(F.collect_list(episode)).alias("episodes")), batch_id)
+
+    run_to_end(_start(stream_table(spark, data_dir, RAW_LOG, max_files_per_trigger), f"{work}/checkpoint", handle, mode="append"))
+    episodes = table.read(
+        spark,
+        "source string, source_id string, episodes array<struct<session_start: timestamp_ntz, session_end: timestamp_ntz, sightings: bigint>>",
     )
+    numbered = episodes.select(*keys, F.posexplode("episodes").alias("place", "e"))
+    return numbered.select(*keys, (F.col("place") + 1).cast("int").alias("session_no"), "e.*")
+
+
+def join_episodes(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Join episodes (source, source_id, session_start, session_end, sightings) that are at most the gap apart."""
+    order = Window.partitionBy("source", "source_id").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = before.isNull() | (F.timestamp_diff("MICROSECOND", before, F.col("session_start")) > gap_seconds * 1_000_000)
+    marked = parts.withColumn("new", apart.cast("int")).withColumn("no", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return marked.groupBy("source", "source_id", "no").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("sightings").alias("sightings")
+    ).drop("no")
 
 
-def listing_sessions(raw: DataFrame, gap_seconds: int = 259200) -> DataFrame:
+def listing_sessions(raw: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Batch form of the listing episodes, for checking the stream against."""
     order = Window.partitionBy("source", "source_id").orderBy("extracted_at")
     gap = F.timestamp_diff("MICROSECOND", F.lag("extracted_at").over(order), F.col("extracted_at"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from jobtide.plans import check_jobs, fact_jobs, model_jobs, report_jobs
+from jobtide.plans import check_jobs, fact_jobs, model_jobs, report_jobs, warehouse
 
 CASES = [
     (fact_jobs.stage_raw_postings_job, fact_jobs.STAGE_RAW_POSTINGS_SQL),
@@ -50,6 +50,9 @@ CASES = [
     (report_jobs.duplicate_raw_rows, report_jobs.DUPLICATE_RAW_ROWS_SQL),
     (report_jobs.title_variants, report_jobs.TITLE_VARIANTS_SQL),
     (report_jobs.posting_churn_daily, report_jobs.POSTING_CHURN_DAILY_SQL),
+    (report_jobs.posting_version_history, report_jobs.POSTING_VERSION_HISTORY_SQL),
+    (report_jobs.build_fact_dimensions, report_jobs.FACT_DIMENSIONS_SQL),
+    (warehouse.dashboard_sql, warehouse.ROLE_PAY_AND_FILL_TIME_SQL),
     (check_jobs.raw_batch_checks, check_jobs.RAW_BATCH_CHECKS_SQL),
     (check_jobs.staged_checks, check_jobs.STAGED_CHECKS_SQL),
     (check_jobs.raw_freshness_check, check_jobs.RAW_FRESHNESS_CHECK_SQL),
@@ -67,6 +70,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "build_posting_fact_job", "refresh_posting_fact_job", "daily_metrics_mart", "time_to_fill_mart",
     "skill_salary_premium", "extraction_run_summary", "posting_churn_daily", "raw_batch_checks",
     "cross_source_duplicates", "company_hiring_top", "upsert_salary_predictions",
+    "posting_version_history", "build_fact_dimensions",
 }]
 
 
