@@ -96,13 +96,16 @@ TOGETHER = 2000  # words given to the tokenizer as one text
 
 
 def byte_level(tokenizer_json: str, kind: str) -> WordTokens:
-    """Encoder with a byte-level tokenizer; equal to encoding whole texts with it."""
+    """Encoder with a byte-level tokenizer; equal to encoding whole texts with it.
+
+    As the tokenizer does, it gives control tokens that stand in a text their own ids.
+    """
     # Each Spark task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    control = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()) or "$^"
     # A byte-level tokenizer writes a space as this character.
     opens_word = np.zeros(tokenizer.get_vocab_size(), bool)
     opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
@@ -120,5 +123,5 @@ def byte_level(tokenizer_json: str, kind: str) -> WordTokens:
             counts[a:b] = np.diff(np.flatnonzero(opens_word[own]), append=len(own)) if b - a > 1 else len(own)
         return np.concatenate([np.empty(0, kind), *ids]), counts
 
-    cut = re.compile(f"(?= [^{WHITE}])")
-    return WordTokens(encode, kind, f" (?:[{WHITE}]|$)", cut.split)
+    cut, parts = re.compile(f"(?= [^{WHITE}])"), re.compile(f"({control})")
+    return WordTokens(encode, kind, f" (?:[{WHITE}]|$)|{control}", lambda text: [p for part in parts.split(text) for p in cut.split(part)])

@@ -44,15 +44,18 @@ def test_encoded_documents(spark):
     assert [r["text"] for r in out.orderBy("doc_id", "text").collect()] == ["a b", None, ""]
 
 
+# Invented texts that hold the tokenizer's control token.
+CONTROL = ["a <|endoftext|> b", "<|endoftext|>", "a  <|endoftext|>b<|endoftext|>  c", " <|endoftext|><|endoftext|> \n d"]
+
+
 def test_token_records(spark, sf001):
     from tokenizers import Tokenizer
 
     path = tokenizer_file("byte_bpe_50k.json")
-    own = spark.createDataFrame([(-1 - i, t) for i, t in enumerate([None, *ODD, *_random_texts()])], "doc_id long, text string")
+    own = spark.createDataFrame([(-1 - i, t) for i, t in enumerate([None, *ODD, *CONTROL, *_random_texts()])], "doc_id long, text string")
     docs = own.unionByName(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text"))
     got = {r["doc_id"]: r for r in token_records.document_tokens(spark, docs, path).collect()}
     tokenizer, start = Tokenizer.from_file(path), 0
-    tokenizer.encode_special_tokens = True
     for doc_id, text in sorted(docs.collect()):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         row = got.pop(doc_id)
