@@ -4,8 +4,8 @@ Sharding is vector bin packing: bytes, tokens and rows are balanced together,
 and each item goes to the shard whose residual capacity has the largest dot
 product with it. Items are made so that their number is bounded however many
 documents there are: a few hundred cells per shard that gather small groups of
-equal texts by their hash, and the large groups themselves. A group too large
-to fit evenly is dealt out in parts; all others stay together.
+equal texts by their hash, and the large groups themselves. A group larger than
+a shard's fair share is dealt out in parts; all others stay together.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def assign_shards(spark: SparkSession, docs: DataFrame, shards: int, text: str =
     large = (
         rows.groupBy("copy").agg(F.sum("size").alias("group_size"))
         .where(F.col("group_size") >= least)
-        .select("copy", F.ceil(F.col("group_size") / (4 * least)).alias("parts"))
+        .select("copy", F.when(F.col("group_size") > total // shards, F.ceil(F.col("group_size") / (4 * least))).otherwise(1).alias("parts"))
     )
     placed = rows.join(F.broadcast(large), "copy", "left").withColumn(
         "item",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +116,11 @@ def test_shards(spark, texts):
         assert sorted(r["slot"] for r in own) == list(range(len(own)))
         sizes[shard] = sum(r["size"] for r in own)
     assert max(sizes.values()) - min(sizes.values()) <= max(r["size"] for r in rows)
+    shards_of, size_of = defaultdict(set), Counter()
+    for r in rows:
+        shards_of[text[r["doc_id"]] or ""].add(r["shard"])
+        size_of[text[r["doc_id"]] or ""] += r["size"]
+    assert all(len(s) == 1 for t, s in shards_of.items() if size_of[t] <= sum(sizes.values()) // 40)
 
 
 def test_shards_of_odd_tables(spark):
