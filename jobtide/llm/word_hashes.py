@@ -7,13 +7,12 @@ table of them is given, with A-Z lowered.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 _RANDOM = np.random.default_rng(20_011)
 BYTE_CODES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -27,16 +26,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@lru_cache(8)
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of a base modulo 2**64."""
-    return _powers(base, 1 << int(n).bit_length())[:n]
+    """The first ``n`` powers of a base modulo 2**64, from one array per base that grows when needed."""
+    if len(_POWERS.get(base, ())) < n:
+        out = np.full(1 << int(n).bit_length(), base, np.uint64)
+        out[0] = 1
+        _POWERS[base] = np.cumprod(out, dtype=np.uint64)
+    return _POWERS[base][:n]
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,12 +47,12 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
-def text_slices(texts: pa.Array, size_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Ranges of texts with a bounded number of bytes in all, or one longer text."""
     size = np.cumsum(np.asarray(pc.binary_length(texts)), dtype=np.int64)
     at = 0
     while at < len(texts):
-        end = max(int(np.searchsorted(size, (size[at - 1] if at else 0) + size_bytes, "right")), at + 1)
+        end = max(int(np.searchsorted(size, (size[at - 1] if at else 0) + SLICE_BYTES, "right")), at + 1)
         yield at, end
         at = end
 
@@ -79,10 +78,9 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np
     stop[edge - 1] |= inside[edge - 1]
     start, stop = np.flatnonzero(start), np.flatnonzero(stop) + 1
     lowered = np.where((raw >= 65) & (raw <= 90), raw + np.uint8(32), raw)
-    size = 1 << int(len(raw)).bit_length()
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[lowered] * _powers(int(STEP), size)[: len(raw)], dtype=np.uint64, out=sums[1:])
-    hashes = mix((sums[stop] - sums[start]) * _powers(int(STEP_BACK), size)[start] + (stop - start).astype(np.uint64))
+    np.cumsum(BYTE_CODES[lowered] * powers(int(STEP), len(raw)), dtype=np.uint64, out=sums[1:])
+    hashes = mix((sums[stop] - sums[start]) * powers(int(STEP_BACK), len(raw))[start] + (stop - start).astype(np.uint64))
     first = np.searchsorted(start, bounds)
     counts = np.diff(first)
     base = np.repeat(bounds[:-1], counts)
@@ -91,10 +89,9 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np
 
 def run_hashes(words: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Hashes of the runs of ``n`` words from ``first`` on; equal words in a row give equal hashes wherever they stand."""
-    size = 1 << len(words).bit_length()
     sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * _powers(int(STEP), size)[: len(words)], dtype=np.uint64, out=sums[1:])
-    return mix((sums[first + n] - sums[first]) * _powers(int(STEP_BACK), size)[first] + n.astype(np.uint64))
+    np.cumsum(words * powers(int(STEP), len(words)), dtype=np.uint64, out=sums[1:])
+    return mix((sums[first + n] - sums[first]) * powers(int(STEP_BACK), len(words) + 1)[first] + n.astype(np.uint64))
 
 
 def shingles(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
