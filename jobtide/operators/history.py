@@ -45,3 +45,17 @@ def fact_dimensions(raw: DataFrame) -> DataFrame:
         F.count_distinct("source", "source_id").alias("postings"), F.min("extracted_at").alias("first_seen"), F.max("extracted_at").alias("last_seen")
     )
     return found.select("dimension", surrogate_key("member_name").alias("member_key"), "member_name", "postings", "first_seen", "last_seen")
+
+
+def duration_histogram(episodes: DataFrame, latest: DataFrame, gap_seconds: int) -> DataFrame:
+    """Per feed: how many listing episodes lasted how many days.
+
+    ``latest`` is one row with the newest sighting of all. An episode that ended
+    at most the gap before it may still go on, so its final length isn't known.
+    """
+    ended = F.timestamp_diff("MICROSECOND", F.col("session_end"), latest.scalar())
+    days = F.datediff(F.to_date("session_end"), F.to_date("session_start")).cast("int")
+    counts = episodes.groupBy("source", days.alias("days_listed")).agg(
+        F.count("*").alias("episodes"), F.count_if(ended <= gap_seconds * 1_000_000).alias("still_listed")
+    )
+    return counts.withColumn("share", F.col("episodes") / F.sum("episodes").over(Window.partitionBy("source")))

@@ -99,6 +99,16 @@ def role_salary_stats(fact: DataFrame, min_sample: int = 1) -> DataFrame:
     )
 
 
+def salary_by_location_role(fact: DataFrame) -> DataFrame:
+    """Salary quartiles per (location, category) over salaried rows, however few."""
+    mid = F.col("salary_midpoint")
+    stats = fact.where(mid.isNotNull()).groupBy("location_raw", "job_category").agg(
+        F.count(F.lit(1)).alias("sample_size"), F.percentile(mid, [0.25, 0.5, 0.75]).alias("__q")
+    )
+    quartiles = [round_half_up(F.col("__q")[k], 0).alias(name) for k, name in enumerate(("p25_salary", "median_salary", "p75_salary"))]
+    return stats.select("location_raw", "job_category", "sample_size", *quartiles)
+
+
 def salary_by_role(fact: DataFrame, min_sample: int = MIN_ROLE_SAMPLE) -> DataFrame:
     """The role mart: role_salary_stats for groups of at least ``min_sample`` rows."""
     return role_salary_stats(fact, min_sample)

@@ -18,6 +18,7 @@ from jobtide.plans.settings import FACT_DAY, use_utc
 from jobtide.schemas import KNOWN_SOURCES
 from jobtide.sources.store import VersionedTable
 from jobtide.sources.tables import FACT, PREDICTIONS, RAW_LOG, checkpoint_root, fresh_dir, read_table
+from jobtide.streaming.jobs import SESSION_GAP_SECONDS, listing_sessions
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,10 @@ def role_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.role_salary_stats(_fact(spark, data_dir))
 
 
+def salary_by_location_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.salary_by_location_role(_fact(spark, data_dir))
+
+
 def posting_lifecycle(spark: SparkSession, data_dir: str, as_of=FACT_DAY) -> DataFrame:
     return marts.posting_lifecycle(_fact(spark, data_dir), as_of)
 
@@ -234,6 +239,12 @@ def posting_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.posting_versions(_raw(spark, data_dir))
 
 
+def posting_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of the days that postings stay listed, per feed."""
+    raw = _raw(spark, data_dir).select("source", "source_id", "extracted_at").distinct()
+    return history.duration_histogram(listing_sessions(raw), raw.agg(F.max("extracted_at")), SESSION_GAP_SECONDS)
+
+
 def build_fact_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company and location dimensions, stored as one table each."""
     checkpoint_root(spark)
@@ -639,3 +650,23 @@ SELECT dimension, md5(coalesce(member_name, '_dbt_utils_surrogate_key_null_')) A
        count(DISTINCT (source, source_id)) AS postings, min(extracted_at) AS first_seen, max(extracted_at) AS last_seen
 FROM members GROUP BY dimension, member_name
 """
+
+SALARY_BY_LOCATION_ROLE_SQL = f"""
+SELECT location_raw, job_category, count(*) AS sample_size, {_R('quantile_cont(salary_midpoint, 0.25)', 0)} AS p25_salary,
+       {_R('quantile_cont(salary_midpoint, 0.5)', 0)} AS median_salary, {_R('quantile_cont(salary_midpoint, 0.75)', 0)} AS p75_salary
+FROM posting_facts WHERE salary_midpoint IS NOT NULL GROUP BY location_raw, job_category
+"""
+
+POSTING_DURATION_HISTOGRAM_SQL = """
+WITH seen AS (SELECT DISTINCT source, source_id, extracted_at FROM raw_job_postings),
+marked AS (
+  SELECT *, CASE WHEN extracted_at - lag(extracted_at) OVER w <= INTERVAL 259200 SECONDS THEN 0 ELSE 1 END AS new
+  FROM seen WINDOW w AS (PARTITION BY source, source_id ORDER BY extracted_at)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY source, source_id ORDER BY extracted_at) AS no FROM marked),
+episodes AS (SELECT source, min(extracted_at) AS first, max(extracted_at) AS last FROM numbered GROUP BY source, source_id, no),
+counts AS (
+  SELECT source, CAST(CAST(last AS DATE) - CAST(first AS DATE) AS INTEGER) AS days_listed, count(*) AS episodes,
+         count(*) FILTER (WHERE (SELECT max(extracted_at) FROM seen) - last <= INTERVAL 259200 SECONDS) AS still_listed
+  FROM episodes GROUP BY 1, 2)
+SELECT *, episodes / sum(episodes) OVER (PARTITION BY source) AS share FROM counts
+"""

@@ -52,6 +52,8 @@ CASES = [
     (report_jobs.posting_churn_daily, report_jobs.POSTING_CHURN_DAILY_SQL),
     (report_jobs.posting_version_history, report_jobs.POSTING_VERSION_HISTORY_SQL),
     (report_jobs.build_fact_dimensions, report_jobs.FACT_DIMENSIONS_SQL),
+    (report_jobs.posting_duration_histogram, report_jobs.POSTING_DURATION_HISTOGRAM_SQL),
+    (report_jobs.salary_by_location_role, report_jobs.SALARY_BY_LOCATION_ROLE_SQL),
     (warehouse.dashboard_sql, warehouse.ROLE_PAY_AND_FILL_TIME_SQL),
     (check_jobs.raw_batch_checks, check_jobs.RAW_BATCH_CHECKS_SQL),
     (check_jobs.staged_checks, check_jobs.STAGED_CHECKS_SQL),
