@@ -78,16 +78,6 @@ def postings_with_estimates(fact: DataFrame, predictions: DataFrame) -> DataFram
     )
 
 
-def run_query(spark, sql: str, cache: bool = False) -> DataFrame:
-    """Run a dashboard SQL query over the registered marts, optionally cached.
-
-    A cached result keeps the data it was computed from; after a new mart
-    version is published and registered, run the query again.
-    """
-    df = spark.sql(sql)
-    return df.cache() if cache else df
-
-
 def register_marts(spark, marts_by_name: dict[str, DataFrame]) -> None:
     """Expose published marts to SQL under their names (temporary views)."""
     for name, df in marts_by_name.items():
