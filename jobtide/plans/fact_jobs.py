@@ -1,9 +1,9 @@
 """Jobs that build and maintain the posting fact over a dataset folder.
 
 Each job takes (spark, data_dir): ``data_dir`` holds the pipeline's tables
-as ``<name>.parquet``. Jobs that must store a table write it under the
-session's checkpoint folder, in a fresh location per run, and return it
-read back.
+as ``<name>.parquet``. Jobs that store a table write it to their ``work_dir``
+and return it read back. Runs that share a ``work_dir`` build on each other;
+without one a run gets a fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -54,16 +54,16 @@ def extract_posting_skills_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_posting_skills(_fact(spark, data_dir))
 
 
-def fact_store(spark: SparkSession, data_dir: str | None = None) -> VersionedTable:
-    """A fresh fact store; the dataset's stored fact (if given) is its starting version."""
+def fact_store(spark: SparkSession, data_dir: str | None = None, work_dir: str | None = None) -> VersionedTable:
+    """The fact store in ``work_dir``; the dataset's stored fact (if given) is its starting version."""
     base = table_path(data_dir, FACT) if data_dir else None
-    return VersionedTable(spark, fresh_dir(spark, "fact"), base_path=base)
+    return VersionedTable(spark, work_dir or fresh_dir(spark, "fact"), base_path=base)
 
 
-def build_posting_fact_job(spark: SparkSession, data_dir: str, as_of=REPORT_DAY, now=REPORT_NOW) -> DataFrame:
-    """First full build of the fact from the raw log, written to a new fact store."""
+def build_posting_fact_job(spark: SparkSession, data_dir: str, as_of=REPORT_DAY, now=REPORT_NOW, work_dir: str | None = None) -> DataFrame:
+    """Full build of the fact from the raw log, written as a new version of the fact store."""
     built = build_fact(_raw(spark, data_dir), as_of, now)
-    return fact_store(spark).replace(built)
+    return fact_store(spark, work_dir=work_dir).replace(built)
 
 
 def newer_than_watermark_job(spark: SparkSession, data_dir: str, as_of=REPORT_DAY, now=REPORT_NOW) -> DataFrame:
@@ -71,13 +71,13 @@ def newer_than_watermark_job(spark: SparkSession, data_dir: str, as_of=REPORT_DA
     return inc.new_fact_rows(_raw(spark, data_dir), _fact(spark, data_dir), as_of, now)
 
 
-def refresh_posting_fact_job(spark: SparkSession, data_dir: str, as_of=REPORT_DAY, now=REPORT_NOW) -> DataFrame:
+def refresh_posting_fact_job(spark: SparkSession, data_dir: str, as_of=REPORT_DAY, now=REPORT_NOW, work_dir: str | None = None) -> DataFrame:
     """Incremental run: upsert new sightings into the stored fact and replace it.
 
     The result goes to a new version of the store; the old one stays current
     until the write has committed, so a failed run loses nothing.
     """
-    store = fact_store(spark, data_dir)
+    store = fact_store(spark, data_dir, work_dir)
     refreshed = inc.refresh_fact(_raw(spark, data_dir), store.read(), as_of, now)
     return store.replace(refreshed)
 
@@ -156,10 +156,13 @@ def _day_no(day: dt.date) -> int:
 
 
 def backfill_fact_history_job(
-    spark: SparkSession, data_dir: str, first_day=HISTORY_START, last_day=REPORT_DAY, days_per_job: int | None = None
+    spark: SparkSession, data_dir: str, first_day=HISTORY_START, last_day=REPORT_DAY, days_per_job: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the fact by replaying one daily incremental run per day of the span."""
-    history = FactHistory(spark, fresh_dir(spark, "fact_history"))
+    """Rebuild the fact by replaying one daily incremental run per day of the span.
+
+    With the ``work_dir`` of a stopped run it goes on after that one's last completed day.
+    """
+    history = FactHistory(spark, work_dir or fresh_dir(spark, "fact_history"))
     history.run(_raw(spark, data_dir), first_day, last_day, days_per_job)
     return history.fact()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.operators import ml
 from jobtide.plans.settings import FACT_PREDICTION_TIME, PREDICTION_TIME, use_utc
@@ -16,12 +17,27 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FACT)
 
 
-def predict_missing_salaries(spark: SparkSession, data_dir: str, prediction_date=FACT_PREDICTION_TIME) -> DataFrame:
-    """Forest estimates for every stored posting without a salary (empty below 50 labels)."""
-    scored = ml.predict_missing_salaries(_fact(spark, data_dir), prediction_date)
+def predict_missing_salaries(spark: SparkSession, data_dir: str, prediction_date=FACT_PREDICTION_TIME, work_dir: str | None = None) -> DataFrame:
+    """Forest estimates for every stored posting without a salary, also merged into the stored predictions.
+
+    Nothing is trained or written if every posting has a salary or fewer than 50 have one.
+    """
+    fact = _fact(spark, data_dir)
+    missing = not fact.where(F.col(ml.LABEL).isNull()).isEmpty()
+    scored = ml.predict_missing_salaries(fact, prediction_date, keep=("extracted_at", "job_title")) if missing else None
     if scored is None:
         return spark.createDataFrame([], schema=PREDICTIONS_SCHEMA)
-    return scored
+    path = fresh_dir(spark, "scores")
+    scored.write.parquet(path)
+    scored = spark.read.parquet(path)
+    merge_predictions(spark, data_dir, scored, work_dir)
+    return scored.select(*PREDICTIONS_SCHEMA.names)
+
+
+def merge_predictions(spark: SparkSession, data_dir: str, batch: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Merge estimates into the predictions of ``work_dir``, which start from the dataset's stored ones."""
+    store = VersionedTable(spark, work_dir or fresh_dir(spark, "predictions"), base_path=table_path(data_dir, PREDICTIONS))
+    return store.replace(ml.upsert_predictions(store.read(), batch))
 
 
 def salary_model_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,16 +50,9 @@ def salary_model_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def upsert_salary_predictions(spark: SparkSession, data_dir: str, prediction_date=PREDICTION_TIME) -> DataFrame:
-    """Merge a batch of estimates into the stored predictions, written as a new version.
-
-    The batch here is the group-mean estimate; the daily run passes the
-    forest's scores instead.
-    """
-    fact = _fact(spark, data_dir)
-    store = VersionedTable(spark, fresh_dir(spark, "predictions"), base_path=table_path(data_dir, PREDICTIONS))
-    batch = ml.group_mean_estimates(fact, prediction_date)
-    return store.replace(ml.upsert_predictions(store.read(), batch))
+def upsert_salary_predictions(spark: SparkSession, data_dir: str, prediction_date=PREDICTION_TIME, work_dir: str | None = None) -> DataFrame:
+    """Merge the group-mean estimates into the stored predictions, written as a new version."""
+    return merge_predictions(spark, data_dir, ml.group_mean_estimates(_fact(spark, data_dir), prediction_date), work_dir)
 
 
 # Reference SQL (DuckDB) for the predictions merge with the group-mean batch.

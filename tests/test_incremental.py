@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import _norm
 from jobtide.operators import incremental as inc
 from jobtide.operators.fact import build_fact, sync_columns
+from jobtide.plans import fact_jobs
 from jobtide.plans.fact_jobs import FactHistory
 from jobtide.schemas import FACT_COLUMNS, FACT_SCHEMA
 from jobtide.sources.tables import fresh_dir, read_table
@@ -70,3 +71,16 @@ def test_history_equals_daily_replay_and_resumes(spark, sf001):
     stepwise.run(raw, first, last, days_per_job=4)
     stepwise.run(raw, first, last)
     assert rows(stepwise.fact()) == expected
+
+
+def test_runs_in_one_folder_build_on_each_other(spark, sf001, tmp_path):
+    refresh = lambda: fact_jobs.refresh_posting_fact_job(spark, sf001, work_dir=str(tmp_path / "fact"))
+    first = refresh()
+    again = refresh()
+    assert first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+    assert spark.read.parquet(str(tmp_path / "fact" / "v000002")).count() == again.count()
+    history, day = str(tmp_path / "history"), dt.date(2024, 1, 20)
+    fact_jobs.backfill_fact_history_job(spark, sf001, last_day=day - dt.timedelta(days=9), work_dir=history)
+    resumed = fact_jobs.backfill_fact_history_job(spark, sf001, last_day=day, work_dir=history)
+    whole = fact_jobs.backfill_fact_history_job(spark, sf001, last_day=day)
+    assert resumed.exceptAll(whole).count() == whole.exceptAll(resumed).count() == 0 < whole.count()
