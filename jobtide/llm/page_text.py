@@ -2,7 +2,7 @@
 
 A page is read as the sequence of its text blocks. Each block is a vector of
 its tag path (names, classes and ids of the elements around it) and of its
-words, both hashed. A bidirectional LSTM in numpy reads the whole sequence and
+hashed words. A bidirectional LSTM in numpy reads the whole sequence and
 labels every block as main text or not, so the blocks before and after count.
 
 The labeller is trained on a bounded sample of pages. Its labels come from
@@ -16,6 +16,7 @@ import html
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from jobtide.llm.word_hashes import hash_words
 
 SAMPLE_PAGES = 300
-PATH_SIZE, WORD_SIZE, HIDDEN = 96, 16, 24
+SAMPLE_CHARS, SAMPLE_BLOCKS = 200_000, 400  # of each page in the sample
+PATH_SIZE, WORD_SIZE, HIDDEN = 256, 16, 24
 
 # Elements that hold no text for readers, besides head, script and style. Those that can't stand in themselves end where the next one begins.
 NESTED = set("template svg canvas object".split())
@@ -39,8 +41,9 @@ INLINE = set(
 # Elements that end an open element of the same name.
 SINGLE = set("p li dt dd tr td th option".split())
 # Names, classes and ids of containers beside the main text, and of those that hold it.
-BESIDE = (
-    "nav header footer aside form dialog menu ad ads advert advertisement banner sponsored promo sidebar side-bar widget "
+ELEMENTS_BESIDE = "nav header footer aside form dialog menu".split()
+BESIDE = ELEMENTS_BESIDE + (
+    "ad ads advert advertisement banner sponsored promo sidebar side-bar widget "
     "cookie cookies consent notice alert popup modal newsletter subscribe signup login search breadcrumb breadcrumbs pagination "
     "related recommended share social comment comments reply replies discussion disqus navbar topbar masthead copyright toolbar tags"
 ).split()
@@ -150,16 +153,22 @@ def is_main(path: frozenset[str]) -> bool | None:
     return True if path & set(MAIN) else None
 
 
-_CODES = np.random.default_rng(7)
-PATH_CODES = _CODES.standard_normal((4096, PATH_SIZE)).astype(np.float32) / 4
-WORD_CODES = _CODES.standard_normal((4096, WORD_SIZE)).astype(np.float32)
+WORD_CODES = np.random.default_rng(7).standard_normal((4096, WORD_SIZE)).astype(np.float32)
+# Names with a meaning have a feature each; all others share the rest, so that no unknown name looks like a known one.
+KNOWN = {name: i for i, name in enumerate(dict.fromkeys([*BESIDE, *MAIN, *sorted(SINGLE), *"html body div section span ul ol dl table blockquote pre figure figcaption h1 h2 h3 h4 h5 h6".split()]))}
+
+
+def path_features(path: frozenset[str]) -> np.ndarray:
+    """Which names stand around a block."""
+    out = np.zeros(PATH_SIZE, np.float32)
+    for name in path:
+        out[KNOWN[name] if name in KNOWN else len(KNOWN) + zlib.crc32(name.encode()) % (PATH_SIZE - len(KNOWN))] = 1
+    return out
 
 
 def vectors(paths: list[frozenset[str]], texts: list[str]) -> np.ndarray:
-    """One vector per block: the sum of its path's codes, the mean of its words' codes, and its length."""
-    known: dict[frozenset[str], np.ndarray] = {}
-    for p in set(paths):
-        known[p] = PATH_CODES[[zlib.crc32(n.encode()) % 4096 for n in sorted(p)]].sum(axis=0) if p else np.zeros(PATH_SIZE, np.float32)
+    """One vector per block: the names around it, the mean of its words' codes, and its length."""
+    known = {p: path_features(p) for p in set(paths)}
     words, counts, _, _ = hash_words(pa.array(texts, pa.string()))
     ends = np.cumsum(counts)
     means = np.zeros((len(texts), WORD_SIZE), np.float32)
@@ -239,7 +248,7 @@ class BlockLabeller:
         while at < len(order):
             # Pages of similar length go together; a batch is bounded by its padded size.
             end = at + 1
-            while end < len(order) and end - at < 256 and (end - at + 1) * len(out[order[end]]) <= 50_000:
+            while end < len(order) and end - at < 256 and (end - at + 1) * len(out[order[end]]) <= 20_000:
                 end += 1
             x, mask = _padded([vectors(*pages[i]) for i in order[at:end]])
             found = self.scores(x, mask) > 0.5
@@ -258,28 +267,32 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _varied(paths: list, texts: list[str], spare: list[str], r: np.random.Generator) -> tuple[list, list[str], list]:
-    """A page with its main container renamed, some of its neighbours' blocks added in containers beside the
-    main text, and what each block is. A plain container in place of the main one leaves only the context to go by."""
+    """A page with its main container renamed, some blocks of other pages added in containers beside and inside the
+    main text, and what each block is. Names without a meaning stand in for those that no list can hold."""
     said = [is_main(p) for p in paths]
-    main = next((p for p, s in zip(paths, said, strict=True) if s), frozenset({"body"}))
-    if r.random() < 0.7:
-        names = {str(r.choice(["div", "section", "main", "article"])), str(r.choice(MAIN))} if r.random() < 0.7 else {"div"}
+    unknown = lambda n: {f"x{i}" for i in r.integers(0, 1_000_000, n)}
+    main = next((p for p, s in zip(paths, said, strict=True) if s), frozenset({"html", "body", "p"}))
+    if r.random() < 0.8:
+        names = {str(r.choice(["div", "section", "main", "article"])), str(r.choice(MAIN))} if r.random() < 0.5 else {str(r.choice(["div", "section"])), *unknown(r.integers(0, 4))}
         rename = lambda p: frozenset({*(p - set(MAIN)), *names})
         paths, main = [rename(p) if s else p for p, s in zip(paths, said, strict=True)], rename(main)
-    for _ in range(r.integers(0, 5)):
-        at = int(r.integers(0, len(paths) + 1))
-        own = {"body", "html", *(str(r.choice(k)) for k in (["div", "section", "ul", "p", "span"], ["p", "li", "div", "h3"], BESIDE))}
-        path = frozenset(own | (main if r.random() < 0.5 else set()))
+    for _ in range(r.integers(0, 9)):
+        # Half of the containers stand inside the main one.
+        inside = [i + 1 for i, s in enumerate(said) if s] if r.random() < 0.5 else []
+        at = (inside[-1] if r.random() < 0.3 else int(r.choice(inside))) if inside else int(r.integers(0, len(paths) + 1))
+        own = {str(r.choice(k)) for k in (["div", "section", "ul", "ol", "span"], ["p", "li", "div", "h3"], ELEMENTS_BESIDE if r.random() < 0.25 else BESIDE)} | unknown(r.integers(0, 3))
+        path = frozenset(own | (main if inside else {"html", "body"}))
         extra = [spare[i] for i in r.integers(0, len(spare), r.integers(1, 5))]
         paths, texts = [*paths[:at], *[path] * len(extra), *paths[at:]], [*texts[:at], *extra, *texts[at:]]
         said = [*said[:at], *[False] * len(extra), *said[at:]]
-    return paths, texts, said
+    around = unknown(r.integers(0, 3))
+    return [p | around for p in paths], texts, said
 
 
 def train(pages: list[str], steps: int = 300, batch: int = 32, seed: int = 1) -> BlockLabeller:
-    """Fit a labeller to pages; blocks whose path says nothing don't count."""
+    """Fit a labeller to the first ``SAMPLE_BLOCKS`` blocks of each page; blocks whose path says nothing don't count."""
     r = np.random.default_rng(seed)
-    read = [tuple(map(list, zip(*found, strict=True))) for p in pages if (found := list(blocks(p))[:400])]
+    read = [tuple(map(list, zip(*found, strict=True))) for p in pages if (found := list(islice(blocks(p), SAMPLE_BLOCKS)))]
     model = BlockLabeller(seed)
     # A page of each kind of container keeps the labeller defined where the sample has none.
     read.append(([frozenset({"html", "body", "article", "p"})] * 3, ["a text of some words"] * 3))
@@ -299,7 +312,7 @@ def train(pages: list[str], steps: int = 300, batch: int = 32, seed: int = 1) ->
         for k, g in model.gradients(x, mask, y, weight).items():
             moment[k] = 0.9 * moment[k] + 0.1 * g
             square[k] = 0.99 * square[k] + 0.01 * g * g
-            model.p[k] -= 0.01 * (moment[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
+            model.p[k] -= 0.03 * (1 - (step - 1) / steps) * (moment[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
     return model
 
 
@@ -307,11 +320,14 @@ def extract_text(spark: SparkSession, pages: DataFrame, sample_pages: int = SAMP
     """``pages`` (page_id, url, html) as (page_id, url, text, n_chars).
 
     The labeller is trained on ``sample_pages`` pages, those with the least
-    hash of their id, and then reads every page whole. A null or empty page
-    has an empty text.
+    hash of their id, and at most ``SAMPLE_CHARS`` characters of each. It then
+    reads every page whole. A null or empty page has an empty text.
     """
     content = F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
-    sample = pages.where("length(html) > 0").orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(sample_pages).collect()
+    # Only ids are ordered, so that no more than the sample itself reaches the driver.
+    filled = pages.where("html <> ''").select(F.xxhash64("page_id").alias("code"), F.substring("html", 1, SAMPLE_CHARS).alias("html"))
+    codes = [r["code"] for r in filled.select("code").distinct().orderBy("code").limit(sample_pages).collect()]
+    sample = filled.where(F.col("code").isin(codes)).groupBy("code").agg(F.min("html").alias("html")).orderBy("code").collect()
     model = spark.sparkContext.broadcast(train([r["html"] for r in sample]))
 
     def run(batches):

@@ -59,6 +59,14 @@ def pages(spark):
     return [_page(r) for _ in range(400)]
 
 
+@pytest.fixture(scope="module")
+def labeller():
+    """Trained on plain articles, without comments or unknown containers."""
+    r = random.Random(4)
+    main = lambda: "".join(f"<p>{_words(r, r.randint(8, 60))}</p>" for _ in range(r.randint(2, 8)))
+    return page_text.train([f"<body>{BESIDE[0].format(_words(r, 1), _words(r, 1))}<article>{main()}</article><footer>{_words(r, 4)}</footer>" for _ in range(200)])
+
+
 def test_text_of_unseen_pages(spark, pages):
     rows = [(i, f"u{i}", p) for i, (p, _) in enumerate(pages)] + [(1000, None, None), (1001, "", ""), (1001, "", ""), (None, "u", "<p>x</p>")]
     out = page_text.extract_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string"), sample_pages=200).collect()
@@ -69,6 +77,27 @@ def test_text_of_unseen_pages(spark, pages):
     assert text[1000] == text[1001] == ""
 
 
+COMMENTS = [
+    '<div class="comments"><h3>{}</h3><div class="comment"><p>{}</p></div></div>', '<section id="comments"><ol class="comment-list"><li>{}</li><li>{}</li></ol></section>',
+    '<ul class="replies"><li class="reply"><p>{}</p></li><li><p>{}</p></li></ul>', "<aside><p>{}</p></aside><footer>{}</footer>",
+]
+
+
+@pytest.mark.parametrize("container", ["<article>", '<div class="stone-q">', '<div class="page-wrap"><div class="row"><div class="col-md-8 walk">', ""])
+@pytest.mark.parametrize("comments", [True, False])
+def test_comments_and_unknown_containers(labeller, container, comments):
+    r = random.Random(3)
+    right = 0
+    for _ in range(100):
+        paragraphs = [_words(r, r.randint(8, 60)) for _ in range(r.randint(2, 8))]
+        main = "".join(f"<p>{p}</p>" for p in paragraphs) + (r.choice(COMMENTS).format(_words(r, 4), _words(r, r.randint(3, 50))) if comments else "")
+        end = "</article>" if "article" in container else "</div>" * container.count("<div")
+        page = f"<body><header>Site</header>{BESIDE[0].format(_words(r, 1), _words(r, 1))}{container}{main}{end}<footer>{_words(r, 5)}</footer>"
+        paths, texts = map(list, zip(*page_text.blocks(page), strict=True))
+        right += [t for t, kept in zip(texts, labeller.label([(paths, texts)])[0], strict=True) if kept] == paragraphs
+    assert right >= 97
+
+
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert page_text.extract_text(spark, none).count() == 0
