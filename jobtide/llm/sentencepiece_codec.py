@@ -10,6 +10,10 @@ For a byte-pair model, a prefix of a word has one valid last piece: the one
 that follows a valid segmentation and that merging would leave standing beside
 the piece before it. Relaxing with this test gives exactly the pieces that
 merging by rank gives. Characters outside the vocabulary become their bytes.
+
+Long words, as in languages written without spaces, are cut between characters
+that stand side by side in no piece. Merging never joins such neighbours, so the
+cuts change nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +32,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from jobtide.llm.word_tokens import WordTokens
 
 SEPARATOR = 0xFF  # in no UTF-8 text
+BLOCK_CHARS = 200_000  # that are indexed at once, or one longer word
+LONG = 64  # characters of a word that is cut where its pieces can't cross
+NEIGHBOURS = 400_000  # pairs of pieces whose test is remembered
 
 
 class Codec:
@@ -55,12 +62,28 @@ class Codec:
         self.piece_low = np.array([n for n, _ in order], kind)
         # The least string above all that begin with the piece.
         self.piece_high = np.array([n[:-1] + bytes([n[-1] + 1]) for n, _ in order], kind)
+        inside = [self._pairs(n) for n, s in zip(names, special, strict=True) if not s]
+        self.inside = np.unique(np.concatenate(inside))
         self.stands: dict[int, bool] = {}
-        self.words = WordTokens(self.encode_words, "<i4", "  |^ |^$", self._pieces, first_space=True)
+        self.words = WordTokens(self.encode_words, "<i4", "  |^ |^$", self._pieces, first_space=True, limit=300_000)
 
     def _pieces(self, text: str) -> list[str]:
         return re.split("(?<=[^ ])(?= )", " " + text) if text else []
 
+    @staticmethod
+    def _pairs(text: str) -> np.ndarray:
+        """Every character with the one after it, as one number."""
+        chars = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.int64)
+        return (chars[:-1] << 21) | chars[1:]
+
+    def _parts(self, word: str) -> list[str]:
+        """A long word in parts of at least ``LONG`` characters that merging never joins."""
+        cuts, at = [0], 0
+        places = np.flatnonzero(~np.isin(self._pairs(word), self.inside)) + 1
+        while (at := int(np.searchsorted(places, cuts[-1] + LONG))) < len(places):
+            cuts.append(int(places[at]))
+        return [word[a:b] for a, b in zip(cuts, [*cuts[1:], len(word)], strict=True)]
+
     def _merge(self, text: str) -> list[str]:
         """Byte-pair merging by rank of a short text, for the test of neighbours."""
         parts = list(text)
@@ -76,6 +99,8 @@ class Codec:
         """Whether merging leaves each pair of pieces as it is; ``unknown`` merges with nothing."""
         pair = left * (self.unknown + 1) + right
         distinct, back = np.unique(pair, return_inverse=True)
+        if len(self.stands) > NEIGHBOURS:
+            self.stands.clear()
         out = np.ones(len(distinct), bool)
         for k, p in enumerate(distinct.tolist()):
             known = self.stands.get(p)
@@ -109,9 +134,16 @@ class Codec:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, each given with its leading space, and the number of ids of each."""
-        blocks = [self._encode_block([w.encode("utf-8", "replace") for w in words[a : a + 50_000]]) for a in range(0, len(words), 50_000)]
+        cut = [self._parts(w) if len(w) > LONG else [w] for w in words]
+        parts = [p for word in cut for p in word]
+        size = np.cumsum([len(p) for p in parts])
+        blocks, at = [], 0
+        while at < len(parts):
+            end = max(int(np.searchsorted(size, (size[at - 1] if at else 0) + BLOCK_CHARS, "right")), at + 1)
+            blocks.append(self._encode_block([p.encode("utf-8", "replace") for p in parts[at:end]]))
+            at = end
         ids, counts = (np.concatenate(c) for c in zip(*blocks, strict=True))
-        return ids, counts
+        return ids.astype("<i4"), np.add.reduceat(counts, np.cumsum([0, *map(len, cut[:-1])]))
 
     def _encode_block(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         text = np.frombuffer(b"\xff".join(words) + b"\xff", np.uint8)

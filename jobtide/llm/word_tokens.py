@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 class WordTokens:

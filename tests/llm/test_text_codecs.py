@@ -26,6 +26,21 @@ def _random_texts(n=300):
     return ["".join(r.choices(parts, k=r.randint(1, 30))) for _ in range(n)]
 
 
+def test_long_words_are_cut_without_effect():
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    codec = sentencepiece_codec.Codec(tokenizer_file("piece_bpe_32k.model"))
+    r = random.Random(8)
+    letters = ["thein\u00e9rd", "\u4e00\u7684\u4eba\u5927\u3002\u4f60\u9fa5", "ab\u7684\U0001f600\u0e01.,1"]
+    texts = ["".join(r.choice(k) for _ in range(n)) for k in letters for n in (1, 63, 64, 65, 130, 5000)]
+    texts += [" ".join(texts), "a" * 3000, "\U0001f600" * 300]
+    assert any(len(codec._parts(t)) > 1 for t in texts)
+    for text, ids in zip(texts, codec.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == model.encode(text)
+        assert codec.decode(ids) == text
+
+
 def test_pieces_equal_the_library(sf001, spark):
     import sentencepiece
 
