@@ -75,6 +75,28 @@ def test_near_duplicate_groups(spark, near_copies, sf001):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_a_large_group_of_near_copies_makes_few_pairs(spark, monkeypatch):
+    r = random.Random(5)
+    base = _prose(r, 150).split(" ")
+    docs = []
+    for i in range(900):
+        words = list(base)
+        for _ in range(r.choice([2, 4, 5, 6, 7, 8, 10])):
+            words[r.randrange(len(words))] = f"x{r.randrange(40)}"
+        docs.append((i, " ".join(words)))
+    made, pairs_across = [], near_dedup._pairs_across
+
+    def counted(*args):
+        pairs = pairs_across(*args)
+        made.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "_pairs_across", counted)
+    got = near_dedup.document_near_duplicates(spark, spark.createDataFrame(docs, SCHEMA).repartition(8)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == _components(docs)
+    assert made[0] <= 6 * len(docs)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(3, text, 1), (2, text + " 50", 2), (5, None, 3), (6, None, 4)], "doc_id long, text string, n int")
