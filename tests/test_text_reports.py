@@ -69,8 +69,9 @@ def test_page_selection_and_health(spark, sf001):
         bad = sorted(p for p, v in by_page.items() if not _records(v[0], v[2]))
         if 1 not in by_page or (bad and bad[0] == 1):
             continue
+        missing = next(p for p in range(1, len(by_page) + 2) if p not in by_page)
         for p in by_page:
-            if 1 <= p <= limit and (not bad or p < bad[0]):
+            if 1 <= p <= limit and p < missing and (not bad or p < bad[0]):
                 want.add((fid, p))
     got = {(r["fetch_id"], r["page"]) for r in feed_jobs.select_fetched_pages(spark, sf001).collect()}
     assert got == want
