@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
+import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from jobtide.llm import chat_format, sentencepiece_codec, token_records
+from jobtide.llm import chat_format, sentencepiece_codec, token_records, word_tokens
 from jobtide.llm.queries import tokenizer_file
 
 # Made-up texts that tokenizers treat in special ways.
@@ -79,6 +82,39 @@ def test_token_records(spark, sf001):
     assert not got
 
 
+def test_words_are_encoded_once():
+    calls = []
+
+    def encode(pieces):
+        calls.append(pieces)
+        return np.array([len(p) for p in pieces]), np.ones(len(pieces), np.int64)
+
+    pieces = lambda text: re.split("(?<=[^ ])(?= )", text)
+    texts = ["a bcd", "a  bcd e", "", "bcd", "e  a", "e bcd fg"]
+    want = [[len(p) for p in pieces(t)] for t in texts]
+    words = word_tokens.WordTokens(encode, "<i4", "  ", pieces)
+    for _ in range(2):
+        assert [ids.tolist() for ids in words(pa.array(texts))] == want
+    assert len(calls) == 1 and len(set(calls[0])) == len(calls[0])
+    forgetful = word_tokens.WordTokens(encode, "<i4", "  ", pieces, limit=0)
+    for _ in range(2):
+        assert [ids.tolist() for ids in forgetful(pa.array(texts))] == want
+
+
+def test_next_task_knows_the_words_of_the_one_before(tmp_path):
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = json.load(file)
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(definition), encoding="utf-8")
+    first = word_tokens.byte_level(str(path), "<u2")
+    assert len(next(first(pa.array(["the"])))) == 1
+    assert word_tokens.byte_level(str(path), "<u2") is first
+    # Another tokenizer at the same path is noticed.
+    definition["model"]["merges"] = []
+    path.write_text(json.dumps(definition), encoding="utf-8")
+    assert len(next(word_tokens.byte_level(str(path), "<u2")(pa.array(["the"])))) == 3
+
+
 def test_damaged_records_are_noticed(tmp_path):
     data = bytearray(token_records.frame(b"payload one") + token_records.frame(b""))
     path = tmp_path / "x.rec"
