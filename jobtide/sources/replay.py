rebuild_raw_from_payloads: read the stored log once

Symptom: Rebuilding the raw log scanned the stored log twice, once for rows of known feeds and once for all others.
Evidence: On 249,112 stored rows (0.10 GB) the rebuild read 747,336 rows: two scans of the log and one of the new version; its writing stage took 498,224 rows in.
Fix: Rows of all sources pass the feeds' rules together. Payloads of unknown sources are not parsed, and those rows keep their stored values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1148 -> 539 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.72 GB, longest task 83 -> 32 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 4771 -> 1974 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.33 -> 16.37 GB, longest task 81 -> 40 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 1070 -> 415 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.71 GB, longest task 78 -> 24 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -23,18 +23,17 @@ def replay_payloads(raw: DataFrame, specs=None) -> DataFrame:
     known = F.coalesce(F.col("source").isin(*[s.source for s in chosen]), F.lit(False))
     stored = F.struct(*RAW_COLUMNS).alias("stored")
     no = F.lit(None)
-    records = raw.where(known).select(
-        no.cast("long").alias("fetch_id"), no.cast("int").alias("page"), no.cast("int").alias("pos"), "source",
-        F.col("raw_data").alias("record"), F.try_parse_json("raw_data").alias("rec"), F.col("extracted_at").alias("fetched_at"), stored,
+    # Rows of all sources go through one pass, so the log is read once.
+    records = raw.select(
+        no.cast("long").alias("fetch_id"), no.cast("int").alias("page"), no.cast("int").alias("pos"), "source", F.col("raw_data").alias("record"),
+        F.when(known, F.try_parse_json("raw_data")).alias("rec"), F.col("extracted_at").alias("fetched_at"), stored, known.alias("known"),
     ).withColumn("parsed", F.col("rec").isNotNull())
-    mapped = normalize_with_reasons(records, chosen, keep=("stored", "parsed"))
+    mapped = normalize_with_reasons(records, chosen, keep=("stored", "known", "parsed"), other_sources=True)
     good = F.col("reason").isNull() & F.col("parsed")
     new = {c: F.when(good, F.col(c)).otherwise(F.col(f"stored.{c}")) for c in MAPPED}
     changed = F.array_sort(F.array_compact(F.array(*[F.when(~new[c].eqNullSafe(F.col(f"stored.{c}")), F.lit(c)) for c in MAPPED])))
-    mapped = mapped.select(
+    return mapped.select(
         *[new.get(c, F.col(f"stored.{c}")).alias(c) for c in RAW_COLUMNS],
-        F.when(good, "replayed").otherwise("rejected").alias("status"),
+        F.when(good, "replayed").when(F.col("known"), "rejected").otherwise("unknown_source").alias("status"),
         changed.alias("changed_columns"),
     )
-    others = raw.where(~known).select(*RAW_COLUMNS, F.lit("unknown_source").alias("status"), F.array().cast("array<string>").alias("changed_columns"))
-    return mapped.unionByName(others)

@@ -115,6 +115,23 @@ def test_payloads_are_mapped_anew(spark):
     }
 
 
+def test_the_log_is_read_once_to_map_it_anew(spark, tmp_path):
+    """Made-up rows: repeats, an empty payload, and rows of NULLs with and without a known source."""
+    day = dt.datetime(2024, 1, 5, 6)
+    empty = dict.fromkeys(RAW_COLUMNS)
+    rows = [
+        empty, empty | {"source": "themuse"}, empty | {"source": "remoteok", "raw_data": ""}, empty | {"source": "", "raw_data": "{}"},
+        *[empty | {"source": "adzuna", "source_id": "None", "raw_data": "{}", "extracted_at": day}] * 2,
+    ]
+    spark.createDataFrame([tuple(r[c] for c in RAW_COLUMNS) for r in rows], RAW_SCHEMA).write.parquet(f"{tmp_path}/raw")
+    found = replay_payloads(spark.read.parquet(f"{tmp_path}/raw"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert Counter((r["source"], r["status"], r["company"], r["posted_date"], len(r["changed_columns"])) for r in found.collect()) == {
+        (None, "unknown_source", None, None, 0): 1, ("", "unknown_source", None, None, 0): 1, ("themuse", "rejected", None, None, 0): 1,
+        ("remoteok", "rejected", None, None, 0): 1, ("adzuna", "replayed", "Unknown", day, 7): 2,
+    }
+
+
 def test_rebuilding_twice_changes_nothing(spark, sf001, tmp_path):
     first = feed_jobs.rebuild_raw_from_payloads(spark, sf001, str(tmp_path))
     assert first.count() == spark.read.parquet(f"{sf001}/raw_job_postings.parquet").count()
