search_term_yield: shuffle page bodies once

Symptom: The yield of search terms shuffled several times as many bytes as it read.
Evidence: On 0.02 GB of pages it wrote 68 MB of shuffle data and read 102 MB. Bodies were dealt out by page to choose among copies, again by series to find the first gap, and the first part ran a second time only to count pages.
Fix: Pages are dealt out by series once, which serves the choice of copies and the search for gaps. Pages and records are counted in one pass. All copies of a page now travel to the task of their series, which already held all its pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 385 -> 222 s, shuffle 0.72 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 101 -> 135 MB; at 6 GB of input CPU 1235 -> 593 s, shuffle 4.32 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 370 -> 239 MB; with hot keys, at 1 GB of input CPU 316 -> 214 s, shuffle 0.60 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 101 -> 202 MB.

@@ -14,15 +14,22 @@ def search_term_yield(pages: DataFrame, terms: DataFrame) -> DataFrame:
 
     Records are first counted per term and posting. Each posting then lists its
     terms, which are few, so no posting is compared with another. Records
-    without an id count as records only.
+    without an id count as records only. A used page always has a first record,
+    which stands for the page, so one pass counts pages and records.
     """
     by = ["source", "search_term"]
     used = feeds.select_fetched_pages(pages, terms)
-    records = normalize_with_reasons(feeds.explode_records(used, keep_variant=True), keep=("search_term",)).where("reason is null")
-    found = records.groupBy(*by, "source_id").agg(F.count("*").alias("n"))
-    found = found.groupBy("source", "source_id").agg(F.collect_list(F.struct("search_term", "n")).alias("terms"))
-    found = found.select("source", F.col("source_id") != "None", F.size("terms") == 1, F.inline("terms")).toDF("source", "named", "alone", "search_term", "n")
-    found = found.groupBy(*by).agg(F.sum("n").alias("records"), F.count_if("named").alias("postings"), F.count_if(F.expr("named and alone")).alias("exclusive_postings"))
+    records = normalize_with_reasons(feeds.explode_records(used, keep_variant=True), keep=("search_term",))
+    first = F.col("pos") == feeds.first_position(F.col("source"))
+    found = records.groupBy(*by, "source_id").agg(F.count_if(first).alias("pages"), F.count_if(F.col("reason").isNull()).alias("n"))
+    found = found.groupBy("source", "source_id").agg(F.collect_list(F.struct("search_term", "pages", "n")).alias("terms"))
+    alone = F.expr("size(filter(terms, t -> t.n > 0)) = 1").alias("alone")
+    found = found.select("source", (F.col("source_id") != "None").alias("named"), alone, F.inline("terms"))
+    found = found.groupBy(*by).agg(
+        F.sum("pages").alias("kept_pages"),
+        F.sum("n").alias("records"),
+        F.count_if(F.expr("named and n > 0")).alias("postings"),
+        F.count_if(F.expr("named and n > 0 and alone")).alias("exclusive_postings"),
+    )
     series = pages.groupBy(*by).agg(F.count_distinct("fetch_id").alias("series"))
-    out = series.join(used.groupBy(*by).agg(F.count("*").alias("kept_pages")), by, "left").join(found, by, "left")
-    return out.fillna(0).select(*by, "series", "kept_pages", "records", "postings", "exclusive_postings")
+    return series.join(found, by, "left").fillna(0).select(*by, "series", "kept_pages", "records", "postings", "exclusive_postings")

@@ -80,6 +80,29 @@ def test_search_term_yield(spark):
     ]
 
 
+def test_search_term_yield_of_odd_pages(spark, tmp_path):
+    """Made-up pages: no series or term, only rejected records, and a posting that another term's rejected record names."""
+    day = dt.datetime(2024, 1, 5, 6)
+    record = lambda i, **more: {"id": i, "title": "t"} | more
+    adzuna = lambda *records: json.dumps({"results": records})
+    pages = [
+        (None, "adzuna", "a", 1, adzuna(record(1)), day), (None, "adzuna", "a", 2, adzuna(record(2), "junk"), day), (2, "adzuna", None, 1, adzuna(record(1)), day),
+        (3, "adzuna", "b", 1, adzuna(record(2, created="junk"), record(None, created=5)), day), (3, "adzuna", "b", None, adzuna(record(8)), day),
+        (4, "remoteok", "c", 1, json.dumps(["made-up metadata", record(5), record(5)]), day), (5, "other", "a", 1, adzuna(record(1)), day),
+    ]
+    schema = "term_id bigint, source string, search_term string, max_pages int, is_scheduled boolean"
+    spark.createDataFrame(pages, FEED_PAGES_SCHEMA).write.parquet(f"{tmp_path}/pages")
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/terms")
+    got = search_term_yield(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("pages", "terms")))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == [
+        ("adzuna", "a", 0, 2, 2, 2, 1), ("adzuna", "b", 1, 1, 0, 0, 0), ("adzuna", None, 1, 0, 0, 0, 0),
+        ("other", "a", 1, 0, 0, 0, 0), ("remoteok", "c", 1, 1, 2, 1, 1),
+    ]
+    # Pages are dealt out by series once, bodies included.
+    assert plan.count("Exchange hashpartitioning(fetch_id") == 1
+
+
 def test_search_term_yield_of_a_dataset(spark, sf001):
     pages, terms = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("feed_pages", "search_terms"))
     used = feed_jobs.feeds.select_fetched_pages(pages, terms)
