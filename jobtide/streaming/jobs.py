@@ -341,6 +341,8 @@ class PageStore:
 
     def read(self, name: str, buckets: list[int] | None = None, upto: int | None = None) -> DataFrame | None:
         path = f"{self.root}/{name}"
+        if upto is not None and upto < 0:  # before the first micro-batch
+            return None
         if not any("=" in child for child in list_children(self.spark, path)):
             return None
         df = self.spark.read.parquet(path)
@@ -354,13 +356,19 @@ class PageStore:
         return latest.where("c.added").select("fetch_id", "page", "c.added_batch", "c.copy")
 
     def records(self, name: str) -> DataFrame | None:
-        """The records of ``raw_log`` or ``quarantine`` whose pages still count."""
+        """The records of ``raw_log`` or ``quarantine`` whose pages still count.
+
+        The withdrawn pages are stored by themselves first. Spark then knows their
+        size and, while they are few, joins them without shuffling the records.
+        """
         rows = self.read(name)
         if rows is None:
             return None
         changes = self.read("changes")
         withdrawn = changes.where("withdrawn_batch is not null").select("fetch_id", "page", F.col("withdrawn_batch").alias("ingest_batch"))
-        return rows.join(withdrawn, ["fetch_id", "page", "ingest_batch"], "left_anti")
+        path = fresh_dir(self.spark, "withdrawn_pages")
+        withdrawn.write.parquet(path)
+        return rows.join(self.spark.read.schema(withdrawn.schema).parquet(path), ["fetch_id", "page", "ingest_batch"], "left_anti")
 
 
 def _first_copies(store: PageStore, status: DataFrame, buckets: list[int], batch_id: int) -> DataFrame:
@@ -399,13 +407,14 @@ def stream_ingest_pages(
 
     def handle(pages: DataFrame, batch_id: int) -> None:
         copy = F.xxhash64(F.col("body").isNull(), "body", "fetched_at", "source", "search_term")
-        pages = pages.withColumns({"series_bucket": series_bucket(), "copy": copy}).persist()
+        flagged = feeds.page_status(pages.withColumns({"series_bucket": series_bucket(), "copy": copy}))
+        pages = flagged.drop("failed", "bad_json", "empty").persist()
         # At most SERIES_BUCKETS values, so the list is bounded.
         buckets = [r[0] for r in pages.select("series_bucket").distinct().collect()]
         if buckets:
-            store.write(pages, "landed", batch_id, "series_bucket")
-            store.write(feeds.page_status(pages).drop("body", "failed", "bad_json", "empty"), "status", batch_id, "series_bucket")
-            _add_and_withdraw(store, pages.select("fetch_id").distinct(), terms, scheduled, buckets, batch_id)
+            store.write(pages.drop("bad"), "landed", batch_id, "series_bucket")
+            store.write(pages.drop("body"), "status", batch_id, "series_bucket")
+            _add_and_withdraw(store, pages, terms, scheduled, buckets, batch_id)
         pages.unpersist()
 
     stream = stream_table(spark, data_dir, FEED_PAGES, max_files_per_trigger)
@@ -414,10 +423,28 @@ def stream_ingest_pages(
     return spark.createDataFrame([], RAW_SCHEMA) if log is None else log.select(*RAW_COLUMNS)
 
 
+def _landed_as(landed: DataFrame, new: DataFrame) -> DataFrame:
+    """The landed pages that ``new`` names, each once.
+
+    The partition columns in the join let Spark read only the batches that the
+    pages landed with, and repeats are dropped by the columns of the join, so
+    bodies are not shuffled again for that.
+    """
+    return landed.join(new, new.columns, "left_semi").dropDuplicates(new.columns)
+
+
 def _add_and_withdraw(
-    store: PageStore, series: DataFrame, terms: DataFrame, scheduled: DataFrame, buckets: list[int], batch_id: int
+    store: PageStore, pages: DataFrame, terms: DataFrame, scheduled: DataFrame, buckets: list[int], batch_id: int
 ) -> None:
-    status = store.read("status", buckets, batch_id).join(series, "fetch_id", "left_semi")
+    """Write which pages began or ceased to count with a micro-batch, and the records of those that began to.
+
+    ``pages`` are the micro-batch's own pages; only earlier ones are read back.
+    """
+    series = pages.select("fetch_id").distinct()
+    pages = pages.where("fetch_id is not null").withColumn("ingest_batch", F.lit(batch_id))
+    status, earlier = pages.drop("body"), store.read("status", buckets, batch_id - 1)
+    if earlier is not None:
+        status = status.unionByName(earlier.join(series, "fetch_id", "left_semi"))
     kept = feeds.usable_pages(_first_copies(store, status, buckets, batch_id), terms)
     kept = kept.join(scheduled, ["source", "search_term"], "left_semi")
     kept = kept.select("fetch_id", "page", "copy", "series_bucket", F.col("ingest_batch").alias("landed_batch"))
@@ -433,9 +460,11 @@ def _add_and_withdraw(
         F.col("added_batch").alias("withdrawn_batch"), series_bucket().alias("series_bucket"),
     ).persist()
     store.write(changed.drop("landed_batch"), "changes", batch_id, "series_bucket")
-    # The partition columns in the join let Spark read only the batches that the pages landed with.
     new = changed.where("added").select("fetch_id", "page", "copy", "series_bucket", F.col("landed_batch").alias("ingest_batch"))
-    used = store.read("landed", buckets, batch_id).join(new, new.columns, "left_semi").dropDuplicates(["fetch_id", "page"])
+    used = _landed_as(pages.drop("bad"), new)
+    earlier = store.read("landed", buckets, batch_id - 1)
+    if earlier is not None:
+        used = used.unionByName(_landed_as(earlier, new))
     tagged = normalize_with_reasons(feeds.explode_records(used, keep_variant=True)).persist()
     store.write(run_batches(tagged.where("reason is null"), keep=("fetch_id", "page")), "raw_log", batch_id, "extraction_date")
     rejected = tagged.where("reason is not null").select("fetch_id", "page", "pos", "source", "record", "reason")

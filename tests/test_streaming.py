@@ -180,3 +180,32 @@ def test_pages_in_any_order_end_like_one_batch(spark, tmp_path):
     assert rows(got, want.columns) == rows(want) and want.count()
     withdrawn = spark.read.parquet(f"{work}/changes").where("withdrawn_batch is not null")
     assert withdrawn.count()
+
+
+def test_a_micro_batch_is_not_read_back(spark, tmp_path, monkeypatch):
+    """Made-up pages: repeats, a page without a series, and a page whose number is missing."""
+    data, day = str(tmp_path / "data"), dt.datetime(2024, 1, 5, 6)
+    pages = [(1, 1, _page_body([1])), (1, 2, _page_body([2, 2])), (1, 2, _page_body([2, 2])), (None, 1, _page_body([3])), (1, None, _page_body([4]))]
+    rows_ = [(fetch, "adzuna", "a", page, body, day) for fetch, page, body in pages]
+    spark.createDataFrame(rows_, FEED_PAGES_SCHEMA).coalesce(1).write.parquet(f"{data}/feed_pages.parquet")
+    spark.createDataFrame([(1, "adzuna", "a", 4, True)], "term_id long, source string, search_term string, max_pages int, is_scheduled boolean").write.parquet(f"{data}/search_terms.parquet")
+    found, read = [], sj.PageStore.read
+
+    def noted(store, name, *args):
+        df = read(store, name, *args)
+        found.extend([name] if df is not None else [])
+        return df
+
+    monkeypatch.setattr(sj.PageStore, "read", noted)
+    got = sj.stream_ingest_pages(spark, data)
+    assert sorted(r["source_id"] for r in got.collect()) == ["1", "2", "2"]
+    assert found == ["raw_log", "changes"]
+
+
+def test_few_withdrawn_pages_do_not_shuffle_the_log(spark, split_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    try:
+        plan = sj.stream_ingest_pages(spark, split_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
